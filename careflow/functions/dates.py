@@ -27,7 +27,8 @@ def _from_parts(year: Column, month: Column, day: Column) -> Column:
 
 
 def _mdy(c: Column) -> Column:
-    y = F.regexp_extract(c, MDY_PATTERN, 3)
+    parts = F.split(c, "/")
+    y = parts.getItem(2)
     short_year = y.cast("int")
     year = F.when(
         F.length(y) == 2,
@@ -35,19 +36,13 @@ def _mdy(c: Column) -> Column:
         .otherwise(short_year + 1900)
         .cast("string"),
     ).otherwise(y)
-    parsed = _from_parts(
-        year, F.regexp_extract(c, MDY_PATTERN, 1), F.regexp_extract(c, MDY_PATTERN, 2)
-    )
-    return F.when(c.rlike(MDY_PATTERN), parsed)
+    return F.when(c.rlike(MDY_PATTERN), _from_parts(year, parts.getItem(0), parts.getItem(1)))
 
 
 def _ymd(c: Column) -> Column:
-    dash = _from_parts(
-        F.regexp_extract(c, YMD_DASH_PATTERN, 1),
-        F.regexp_extract(c, YMD_DASH_PATTERN, 2),
-        F.regexp_extract(c, YMD_DASH_PATTERN, 3),
-    )
-    compact = F.try_to_date(c, "yyyyMMdd")
+    parts = F.split(c, "-")
+    dash = _from_parts(parts.getItem(0), parts.getItem(1), parts.getItem(2))
+    compact = _from_parts(F.substring(c, 1, 4), F.substring(c, 5, 2), F.substring(c, 7, 2))
     return (
         F.when(c.rlike(YMD_DASH_PATTERN), dash)
         .when(c.rlike(YMD_COMPACT_PATTERN), compact)

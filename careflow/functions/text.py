@@ -33,9 +33,13 @@ def in_folded(c: ColumnOrName, values: Iterable[str]) -> Column:
     return folded(c).isin([fold_value(v) for v in values])
 
 
+# Characters treated as white space around a value.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def trim_space(c: ColumnOrName) -> Column:
     """Removes surrounding white space (blanks, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def clean_field(c: ColumnOrName, missing: Sequence[str] = ("", "NA")) -> Column:

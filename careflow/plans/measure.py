@@ -452,7 +452,10 @@ def follow_up_detail(outcomes: DataFrame) -> DataFrame:
 def widen_providers(report: DataFrame, slots: int) -> DataFrame:
     """The report with ``providers`` spread into provider_1..provider_N columns."""
     cols = [c for c in report.columns if c != "providers"]
-    slot_cols = [F.col("providers")[i].alias(f"provider_{i + 1}") for i in range(slots)]
+    slot_cols = [
+        F.try_element_at(F.col("providers"), F.lit(i + 1)).alias(f"provider_{i + 1}")
+        for i in range(slots)
+    ]
     pos = cols.index("success") + 1
     return report.select(*cols[:pos], *slot_cols, *cols[pos:])
 
@@ -461,20 +464,57 @@ def widen_providers(report: DataFrame, slots: int) -> DataFrame:
 # One run
 
 
+# Settings that change only the outcome stage and what follows it.
+_OUTCOME_SETTINGS = frozenset({"follow_up_days", "null_keys_match", "as_of", "maturity_days"})
+_UPSTREAM_STAGES = (
+    "code_set_narrow", "code_set_broad", "index_codes", "index_visit_detail", "index_visits",
+    "acute_encounters", "excluded_visits", "denominator", "outpatient_visits", "feed",
+    "external_visits", "follow_up_pool",
+)
+
+
 class Measure:
     """All stages of one measure run over one warehouse and one feed.
 
-    Each stage is built once per instance, so reports derived from the same
-    run share their inputs' plan fragments.
+    Each stage is built once per instance.  With ``work_dir`` set, the
+    stages that several others read (index visit detail, exclusions,
+    denominator, follow-up pool, outcomes) are written there as Parquet
+    tables when first needed and read back.  That shares one computation
+    between all consumers, keeps each plan small, and cuts the lineage, so a
+    lost executor recomputes from the stage table rather than from the
+    warehouse.  ``work_dir`` should be on shared storage.
     """
 
-    def __init__(self, wh: Warehouse, feed_raw: DataFrame | None, cfg: MeasureConfig | None = None):
+    def __init__(
+        self,
+        wh: Warehouse,
+        feed_raw: DataFrame | None,
+        cfg: MeasureConfig | None = None,
+        work_dir: str | None = None,
+    ):
         self.wh = wh
         self.feed_raw = feed_raw
         self.cfg = cfg or MeasureConfig()
+        self.work_dir = work_dir.rstrip("/") if work_dir else None
+        self._variant = 0
 
     def with_config(self, **changes) -> Measure:
-        return Measure(self.wh, self.feed_raw, self.cfg.with_(**changes))
+        """The same run with other settings; unaffected stages are shared."""
+        self._variant += 1
+        work = f"{self.work_dir}/variant-{self._variant}" if self.work_dir else None
+        other = Measure(self.wh, self.feed_raw, self.cfg.with_(**changes), work)
+        if set(changes) <= _OUTCOME_SETTINGS:
+            for name in _UPSTREAM_STAGES:
+                if name in self.__dict__:
+                    other.__dict__[name] = self.__dict__[name]
+        return other
+
+    def _shared(self, name: str, df: DataFrame) -> DataFrame:
+        if self.work_dir is None:
+            return df
+        path = f"{self.work_dir}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return df.sparkSession.read.parquet(path)
 
     @cached_property
     def code_set_narrow(self) -> DataFrame:
@@ -490,7 +530,9 @@ class Measure:
 
     @cached_property
     def index_visit_detail(self) -> DataFrame:
-        return index_visit_detail(self.wh, self.cfg, self.index_codes)
+        return self._shared(
+            "index_visit_detail", index_visit_detail(self.wh, self.cfg, self.index_codes)
+        )
 
     @cached_property
     def index_visits(self) -> DataFrame:
@@ -502,11 +544,14 @@ class Measure:
 
     @cached_property
     def excluded_visits(self) -> DataFrame:
-        return excluded_visits(self.index_visits, acute_encounter_base(self.wh, self.cfg), self.cfg)
+        return self._shared(
+            "excluded_visits",
+            excluded_visits(self.index_visits, acute_encounter_base(self.wh, self.cfg), self.cfg),
+        )
 
     @cached_property
     def denominator(self) -> DataFrame:
-        return denominator(self.index_visits, self.excluded_visits)
+        return self._shared("denominator", denominator(self.index_visits, self.excluded_visits))
 
     @cached_property
     def outpatient_visits(self) -> DataFrame:
@@ -524,11 +569,15 @@ class Measure:
 
     @cached_property
     def follow_up_pool(self) -> DataFrame:
-        return follow_up_pool(self.outpatient_visits, self.external_visits)
+        return self._shared(
+            "follow_up_pool", follow_up_pool(self.outpatient_visits, self.external_visits)
+        )
 
     @cached_property
     def follow_up_outcomes(self) -> DataFrame:
-        return follow_up_outcomes(self.denominator, self.follow_up_pool, self.cfg)
+        return self._shared(
+            "follow_up_outcomes", follow_up_outcomes(self.denominator, self.follow_up_pool, self.cfg)
+        )
 
     @cached_property
     def provider_attribution(self) -> DataFrame:

@@ -100,10 +100,12 @@ def land_tables(
     for name in names or tables:
         df = tables[name]
         path = table_path(out_dir, name)
-        writer = df.write.mode("overwrite")
         if name == "encounter":
-            df = df.withColumn("start_month_key", (F.col("start_date_key") / 100).cast("int"))
-            writer = df.write.mode("overwrite").partitionBy("start_month_key")
-        writer.parquet(path)
+            month = (F.col("start_date_key") / 100).cast("int")
+            df.withColumn("start_month_key", month).write.mode("overwrite").partitionBy(
+                "start_month_key"
+            ).parquet(path)
+        else:
+            df.write.mode("overwrite").parquet(path)
         written[name] = path
     return written
