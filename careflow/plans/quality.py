@@ -136,12 +136,15 @@ def feed_duplicate_keys(feed: DataFrame) -> DataFrame:
 def feed_late_arrivals(feed: DataFrame, days: int = 14) -> DataFrame:
     """Feed rows delivered more than ``days`` after the visit.
 
-    A line delivered several times keeps its earliest late delivery.
+    A line delivered several times keeps its earliest late delivery (then
+    the earliest visit date, then a known record number before a missing one).
     """
     late = feed.filter(F.col("visit_date").isNotNull() & F.col("loaded_at").isNotNull()).withColumn(
         "days_late", F.datediff(F.to_date("loaded_at"), F.col("visit_date"))
     ).filter(F.col("days_late") > days)
-    first = F.min(F.struct("loaded_at", "visit_date", "mrn", "days_late"))
+    first = F.min(
+        F.struct("loaded_at", "visit_date", F.col("mrn").isNull().alias("_no_mrn"), "mrn", "days_late")
+    )
     return (
         late.groupBy("source_file", "line_no")
         .agg(first.alias("_f"))

@@ -381,10 +381,10 @@ REPORT_SQL: dict[str, str] = {
     "feed_late_arrivals": _with(
         "",
         """SELECT source_file, line_no,
-          arg_min(mrn, (loaded_at, visit_date, mrn)) AS mrn,
-          arg_min(visit_date, (loaded_at, visit_date, mrn)) AS visit_date,
+          arg_min(mrn, (loaded_at, visit_date, mrn IS NULL, mrn)) AS mrn,
+          arg_min(visit_date, (loaded_at, visit_date, mrn IS NULL, mrn)) AS visit_date,
           min(loaded_at) AS loaded_at,
-          CAST(arg_min(date_diff('day', visit_date, CAST(loaded_at AS DATE)), (loaded_at, visit_date, mrn)) AS INTEGER) AS days_late
+          CAST(arg_min(date_diff('day', visit_date, CAST(loaded_at AS DATE)), (loaded_at, visit_date, mrn IS NULL, mrn)) AS INTEGER) AS days_late
         FROM feed_load
         WHERE visit_date IS NOT NULL AND loaded_at IS NOT NULL
           AND date_diff('day', visit_date, CAST(loaded_at AS DATE)) > 14
