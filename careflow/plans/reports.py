@@ -516,7 +516,21 @@ def top_follow_up_practices(pool: DataFrame, year: int, top: int = 20) -> DataFr
     return ranked.select(F.row_number().over(w).alias("rank"), "practice_name", "visits")
 
 
-def approx_distinct_patients_monthly(pool: DataFrame, year: int, rsd: float = 0.01) -> DataFrame:
+def distinct_count(col: str, rsd: float | None) -> Column:
+    """Distinct values of ``col``: exact by default, a sketch when ``rsd`` is given.
+
+    The exact count is a two-phase aggregation (distinct pairs, then a
+    count), so it scales like any grouped count.  A HyperLogLog sketch uses
+    a fixed amount of memory per group but can miss by a whole patient on a
+    small group, more than 5%, so it is opt-in for very large groups.
+    """
+    expr = F.count_distinct(col) if rsd is None else F.approx_count_distinct(col, rsd)
+    return expr.cast("double")
+
+
+def approx_distinct_patients_monthly(
+    pool: DataFrame, year: int, rsd: float | None = None
+) -> DataFrame:
     return (
         pool.filter(
             F.col("mrn").isNotNull()
@@ -524,13 +538,13 @@ def approx_distinct_patients_monthly(pool: DataFrame, year: int, rsd: float = 0.
             & (F.col("visit_date") < F.lit(date(year + 1, 1, 1)))
         )
         .groupBy(month_start("visit_date").alias("month"))
-        .agg(F.approx_count_distinct("mrn", rsd).cast("double").alias("patients"))
+        .agg(distinct_count("mrn", rsd).alias("patients"))
     )
 
 
-def approx_practice_patients(external: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_practice_patients(external: DataFrame, rsd: float | None = None) -> DataFrame:
     return (
         external.filter(F.col("mrn").isNotNull() & F.col("practice_name").isNotNull())
         .groupBy("practice_name")
-        .agg(F.approx_count_distinct("mrn", rsd).cast("double").alias("patients"))
+        .agg(distinct_count("mrn", rsd).alias("patients"))
     )

@@ -17,6 +17,9 @@ and a restart resumes from the checkpoints.
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,15 +77,20 @@ def refresh_outcomes(
     out_dir: str,
     cfg: MeasureConfig | None = None,
 ) -> DataFrame:
-    """Recomputes the outcome table from the landed rows and writes it."""
+    """Recomputes the outcome table from the landed rows into a new snapshot.
+
+    Each refresh writes its own folder under ``out_dir/outcomes``, so readers
+    of an earlier snapshot are never cut off by a later refresh.
+    """
     wh = static.replace(
         encounter=read_landed(spark, "encounter", landed_dir),
         diagnosis_event=read_landed(spark, "diagnosis_event", landed_dir),
     )
     feed = read_landed(spark, "external_visit", landed_dir)
     outcomes = Measure(wh, feed, cfg).follow_up_outcomes
-    outcomes.write.mode("overwrite").parquet(f"{out_dir}/outcomes")
-    return spark.read.parquet(f"{out_dir}/outcomes")
+    path = f"{out_dir}/outcomes/refresh-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    outcomes.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def maintain_outcomes(
