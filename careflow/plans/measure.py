@@ -477,9 +477,9 @@ class Measure:
     """All stages of one measure run over one warehouse and one feed.
 
     Each stage is built once per instance.  With ``work_dir`` set, the
-    stages that several others read (index visit detail, exclusions,
-    denominator, follow-up pool, outcomes) are written there as Parquet
-    tables when first needed and read back.  That shares one computation
+    stages that several others read (index visit detail, denominator,
+    outcomes) are written there as Parquet tables when first needed and read
+    back.  That shares one computation
     between all consumers, keeps each plan small, and cuts the lineage, so a
     lost executor recomputes from the stage table rather than from the
     warehouse.  ``work_dir`` should be on shared storage.
@@ -544,10 +544,7 @@ class Measure:
 
     @cached_property
     def excluded_visits(self) -> DataFrame:
-        return self._shared(
-            "excluded_visits",
-            excluded_visits(self.index_visits, acute_encounter_base(self.wh, self.cfg), self.cfg),
-        )
+        return excluded_visits(self.index_visits, acute_encounter_base(self.wh, self.cfg), self.cfg)
 
     @cached_property
     def denominator(self) -> DataFrame:
@@ -569,9 +566,7 @@ class Measure:
 
     @cached_property
     def follow_up_pool(self) -> DataFrame:
-        return self._shared(
-            "follow_up_pool", follow_up_pool(self.outpatient_visits, self.external_visits)
-        )
+        return follow_up_pool(self.outpatient_visits, self.external_visits)
 
     @cached_property
     def follow_up_outcomes(self) -> DataFrame:
