@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,12 +34,16 @@ def build_session(master: str | None = None, app_name: str = "careflow", **conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
-    Falls back to a directory already set on the SparkContext.  Raises when
-    neither is set: jobs never invent a machine-local folder.
+    Falls back to a directory already set on the SparkContext.  A session in
+    local mode (one machine is the whole cluster) with neither set gets a
+    fresh temporary folder; any other session must name a shared folder, so
+    jobs never put stage tables on one executor's local disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="careflow-ckpt-")
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder")
     if not spark.sparkContext.getCheckpointDir():

@@ -91,7 +91,8 @@ def test_audit_sample_is_reproducible_share(spark, data_root, run):
     report = run.visit_report
     a = chart_audit_sample(report, 0.3).collect()
     b = chart_audit_sample(report, 0.3).collect()
-    assert Counter(a) == Counter(b)
+    # Rows carry array columns, so compare them through a hashable form.
+    assert Counter(map(repr, a)) == Counter(map(repr, b))
     share = len(a) / report.count()
     assert 0.15 < share < 0.45
     assert chart_audit_sample(report, 1.0).count() == report.count()
