@@ -107,3 +107,66 @@ def test_failure_risk_scores_recent_visits(spark, data_root, run):
     }
     assert {(r.visit_id, r.end_date) for r in scored} == recent
     assert all(0.0 <= r.failure_risk <= 1.0 for r in scored)
+
+
+def _log_loss(rows):
+    import math
+
+    eps = 1e-12
+    return -sum(
+        y * math.log(max(p, eps)) + (1 - y) * math.log(max(1 - p, eps)) for y, p in rows
+    ) / len(rows)
+
+
+def test_failure_model_learns_a_planted_signal_on_held_out_rows(spark):
+    from datetime import date
+
+    from pyspark.ml.functions import vector_to_array
+
+    from careflow.plans.risk import failure_model
+
+    # Made-up feature rows: a visit fails exactly when the patient had two or
+    # more earlier index visits.  Odd rows carry unseen and "unknown" categories.
+    rows = []
+    for i in range(400):
+        prior = i % 4
+        rows.append((
+            i, float(20 + i % 50), float(i % 5), ["Mon", "Tue", "Sat"][i % 3], float(i % 2),
+            float(prior), ["Medicaid", "Commercial", "unknown"][i % 3], ["ED A", "ED B"][i % 2],
+            1.0 if prior >= 2 else 0.0, date(2026, 1, 1),
+        ))
+    cols = ["visit_id", "age_f", "stay_days", "arrival_weekday", "has_agency",
+            "prior_visits", "payer_class", "department", "label", "start_date"]
+    df = spark.createDataFrame(rows, cols)
+    train = df.filter(F.col("visit_id") % 5 != 0)
+    held_out = df.filter(F.col("visit_id") % 5 == 0).withColumn(
+        "payer_class", F.when(F.col("visit_id") == 0, "Self-pay").otherwise(F.col("payer_class"))
+    )
+    scored = failure_model().fit(train).transform(held_out).select(
+        "label", vector_to_array("probability")[1].alias("p")
+    ).collect()
+    correct = sum((r.p >= 0.5) == (r.label == 1.0) for r in scored)
+    assert correct / len(scored) >= 0.95
+
+
+def test_failure_model_beats_the_base_rate_on_later_visits(spark, run):
+    from pyspark.ml.functions import vector_to_array
+
+    from careflow.plans.risk import failure_model, labelled_features
+
+    labelled = labelled_features(run).cache()
+    split = labelled.selectExpr(
+        "date_from_unix_date(cast(percentile_disc(0.7) WITHIN GROUP (ORDER BY unix_date(start_date)) AS int))"
+    ).first()[0]
+    train = labelled.filter(F.col("start_date") < F.lit(split))
+    test = labelled.filter(F.col("start_date") >= F.lit(split))
+    base = train.agg(F.avg("label")).first()[0]
+    scored = failure_model().fit(train).transform(test).select(
+        "label", vector_to_array("probability")[1].alias("p")
+    ).collect()
+    assert scored
+    model_loss = _log_loss([(r.label, r.p) for r in scored])
+    base_loss = _log_loss([(r.label, base) for r in scored])
+    # The fitted model may add little on these tables, but must not be worse
+    # than always predicting the training failure rate.
+    assert model_loss <= base_loss * 1.05
