@@ -6,8 +6,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from careflow.llm.near_copies import near_copy_groups
+from careflow.llm.packing import pack_documents
+from careflow.llm.token_files import token_file_digest, write_token_files
+from careflow.session import scratch_dir
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -18,3 +22,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the near-copy group it belongs to."""
     return near_copy_groups(spark, read_table(spark, tables_dir, "documents"))
+
+
+def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as token-id files and return what each file holds of every document."""
+    path = scratch_dir(spark, "token-ids")
+    write_token_files(read_table(spark, tables_dir, "documents"), path)
+    return token_file_digest(spark, path)
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack all documents into training sequences; one row for each piece, its ids as a CRC-32."""
+    pieces = pack_documents(read_table(spark, tables_dir, "documents"))
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are hashed in blocks of about this many bytes, or one text if longer.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
