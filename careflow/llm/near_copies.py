@@ -200,3 +200,15 @@ def near_copy_groups(
     return described.join(groups, "set_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
+
+
+def keep_one_copy(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without near copies: of each group, the document with the smallest doc_id stays.
+
+    Of equal rows one stays, as do all texts without words. Rows without a doc_id stay
+    once for each text, because they can't be told to belong to a group.
+    """
+    groups = near_copy_groups(spark, docs)
+    first = groups.filter("doc_id is null or doc_id = component_id").select(F.col("doc_id").alias("__kept")).distinct()
+    kept = docs.join(first, docs["doc_id"].eqNullSafe(first["__kept"]), "left_semi")
+    return kept.dropDuplicates(["doc_id", "text"])
