@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from careflow.llm.sieve import sieve
 from careflow.llm.signature_tree import linked_pairs, spanning_labels
 from careflow.llm.wordhash import distinct_by_row, shingles, span_hashes, text_blocks, word_spans
 from careflow.operators.graph import connected_components
@@ -163,6 +164,12 @@ def _blocks(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return chunked.groupBy("doc_id").agg(F.flatten(F.collect_list(pairs)).alias("blocks"))
 
 
+def _written(spark: SparkSession, rows: DataFrame, purpose: str) -> DataFrame:
+    path = scratch_dir(spark, purpose)
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def near_copy_groups(
     spark: SparkSession, docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT
 ) -> DataFrame:
@@ -175,15 +182,15 @@ def near_copy_groups(
     as they are given; other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
-    stage = scratch_dir(spark, "shingle-sets")
     described = docs.mapInArrow(_describe(width, percent), "doc_id long, n_shingles long, set_key long, n_posted long")
-    described.write.parquet(stage)
-    described = spark.read.parquet(stage)
+    described = _written(spark, described, "shingle-sets")
     sets = described.filter("set_key is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("n_posted").alias("n_posted")
     )
     postings = docs.select("text").mapInArrow(_post(width, percent), "token long, set_key long")
-    loaded = docs.join(_blocks(postings, sets, percent), "doc_id").mapInArrow(
+    blocks = _written(spark, _blocks(postings, sets, percent), "blocks")
+    # Most documents are in no block; their texts stay where they are.
+    loaded = docs.filter(sieve(blocks.select("doc_id"))(F.col("doc_id"))).join(blocks, "doc_id").mapInArrow(
         _load(width),
         "doc_id long, blocks array<struct<hub:long,chunk_a:long,chunk_b:long,chunk:long>>, tokens array<long>",
     )
@@ -208,7 +215,10 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame) -> DataFrame:
     Of equal rows one stays, as do all texts without words. Rows without a doc_id stay
     once for each text, because they can't be told to belong to a group.
     """
-    groups = near_copy_groups(spark, docs)
-    first = groups.filter("doc_id is null or doc_id = component_id").select(F.col("doc_id").alias("__kept")).distinct()
-    kept = docs.join(first, docs["doc_id"].eqNullSafe(first["__kept"]), "left_semi")
-    return kept.dropDuplicates(["doc_id", "text"])
+    groups = _written(spark, near_copy_groups(spark, docs), "near-copies")
+    by_id = groups.groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count("*").alias("rows"))
+    copies = by_id.filter("first != doc_id")
+    doubtful = sieve(by_id.filter("first != doc_id or rows > 1").select("doc_id"))(F.col("doc_id"))
+    # Only rows that may be copies or repeated are shuffled.
+    others = docs.filter(doubtful).join(copies.select("doc_id"), "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    return docs.filter(~doubtful).unionByName(others.select(docs.columns))
