@@ -64,8 +64,9 @@ def canonical_words(raw: np.ndarray, offsets: np.ndarray, names: bool = True) ->
     before = np.concatenate([[0], last[:-1]])[: len(first)]
     opens = ended[first] > ended[before]
     opens[starts[:-1][starts[:-1] < len(first)]] = True
-    accented = np.append((raw[:-1] == 0xC3) & (raw[1:] >= 0x80) & (raw[1:] <= 0x9E), [False] * 4)
-    capital = accented | np.append(_CAPITAL[raw], [False] * 3)
+    padded = np.append(raw, np.zeros(4, np.uint8))
+    accented = (padded[:-1] == 0xC3) & (padded[1:] >= 0x80) & (padded[1:] <= 0x9E)
+    capital = accented | _CAPITAL[padded[:-1]]
     second = first + 1 + accented[first]
     shouted = capital[second] & (second < last)
     name = capital[first] & ~shouted & ~opens & ~number & names

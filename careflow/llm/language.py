@@ -29,9 +29,15 @@ def learn_languages(labelled: DataFrame, sample_windows: int = SAMPLE_WINDOWS) -
     without a language or a letter teach nothing. With no rows left, the network
     knows no language.
     """
+    counts = dict(map(tuple, labelled.filter("lang is not null").groupBy("lang").count().collect()))
+    if not counts:
+        return train(np.zeros((0, 1), np.uint8), np.zeros(0, np.int64), [])
+    # A draw by text hash first, so that no task has to order all texts of a language.
+    draws = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, 8 * sample_windows / n))))
+    drawn = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 20)) < draws[F.col("lang")] * (1 << 20)
     room = F.greatest(F.char_length("text") - WINDOW, F.lit(0)) + 1
     offered = (
-        labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        labelled.filter(F.col("lang").isNotNull() & drawn & F.col("text").rlike(r"\p{L}"))
         .select("lang", F.substring("text", F.pmod(F.xxhash64("text"), room).cast("int") + 1, F.lit(WINDOW)).alias("part"))
         .distinct()
     )

@@ -117,7 +117,7 @@ def _join(percent: int):
         sets = [values[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
         one, other = table.column("chunk_a")[0].as_py(), table.column("chunk_b")[0].as_py()
         right = None if one == other else table.column("chunk").to_numpy() == other
-        label = spanning_labels(len(ids), *linked_pairs(sets, right, percent))
+        label = spanning_labels(len(ids), linked_pairs(sets, right, percent))
         moved = label != np.arange(len(ids))
         return pa.table({"u": ids[moved], "v": ids[label[moved]]})
 

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from careflow.session import checkpoint_root
+
 #: A host is blocked if its share of bad pages is above MOST_BAD with about 95 % certainty.
 MOST_BAD, CERTAINTY = 0.5, 1.645
 LEVELS = ("suffix", "domain", "host")
@@ -62,29 +64,36 @@ def host_reputations(hosts: DataFrame, outcomes: DataFrame) -> DataFrame:
     teach nothing. A host without any gets the estimate of its domain, suffix or all
     pages; without any outcomes, every bound is 0. ``hosts`` are distinct and not null.
     """
-    counts = outcomes.filter("host is not null and bad is not null").groupBy("host").agg(
+    counts = outcomes.filter("host != '' and bad is not null").groupBy("host").agg(
         F.count("*").alias("pages"), F.count_if("bad").alias("bad")
     )
     known = hosts.select("host").join(counts, "host", "left").fillna(0, ["pages", "bad"])
     # One row for each host, read once for every level.
+    checkpoint_root(hosts.sparkSession)
     known = known.select("pages", "bad", *(c.alias(n) for n, c in _parents(F.col("host")).items())).checkpoint()
     pages, bad = known.agg(F.sum("pages"), F.sum("bad")).first()
-    estimate = known.withColumns({"mean": F.lit((bad + 0.5) / (pages + 1) if pages else 0.0), "weight": F.lit(1.0)})
+    above = {"up_n": pages or 0, "up_k": bad or 0, "up_prior": 0.5 if pages else 0.0, "up_weight": 1.0}
+    estimate = known.withColumns({name: F.lit(value) for name, value in above.items()})
+    n, k, prior = F.col("n"), F.col("k"), F.col("prior")
     for level in LEVELS:
-        members = estimate.groupBy(level).agg(
-            F.sum("pages").alias("n"), F.sum("bad").alias("k"), F.first("mean").alias("prior")
+        counted = estimate.groupBy(level).agg(
+            F.sum("pages").alias("n"), F.sum("bad").alias("k"), *(F.first(name).alias(name) for name in above)
         )
-        spread = F.col("n") * F.pow(F.col("k") / F.col("n") - F.col("prior"), 2) / (F.col("prior") * (1 - F.col("prior")))
+        # A member's prior is what the level above says without the member's own pages.
+        others = (F.col("up_k") - k + F.col("up_weight") * F.col("up_prior")) / (F.col("up_n") - n + F.col("up_weight"))
+        members = counted.select(level, "n", "k", others.alias("prior"))
+        spread = n * F.pow(k / n - prior, 2) / (prior * (1 - prior))
         labelled, excess, total = members.filter("n > 0").agg(F.count("*"), F.sum(spread), F.sum("n")).first()
         # Spread beyond what chance explains, as a correlation within members; it sets the prior's weight in pages.
         within = (excess - labelled) / (total - labelled) if labelled and total > labelled else 0.0
         weight = 1 / min(max(within, 1e-3), 0.5) - 1
-        posterior = members.select(
-            level,
-            ((F.col("k") + weight * F.col("prior")) / (F.col("n") + weight)).alias("mean"),
-            (F.col("n") + weight).alias("weight"),
-        )
-        estimate = estimate.drop("mean", "weight").join(posterior, level)
+        shrunk = members.select(level, n.alias("up_n"), k.alias("up_k"), prior.alias("up_prior"), F.lit(weight).alias("up_weight"))
+        estimate = estimate.drop(*above).join(shrunk, level)
+    estimate = estimate.select(
+        "host",
+        ((F.col("up_k") + F.col("up_weight") * F.col("up_prior")) / (F.col("up_n") + F.col("up_weight"))).alias("mean"),
+        (F.col("up_n") + F.col("up_weight")).alias("weight"),
+    )
     deviation = F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("weight") + 1))
     return estimate.select("host", F.greatest(F.col("mean") - CERTAINTY * deviation, F.lit(0.0)).alias("bad_at_least"))
 

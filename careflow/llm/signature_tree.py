@@ -9,6 +9,7 @@ size ranges rule out a link.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,8 @@ import numpy as np
 FANOUT = 8
 #: Node pairs are compared in slices of at most this many 64-bit words.
 SLICE_WORDS = 1 << 20
+#: So many node pairs are followed further down at once.
+SLICE_PAIRS = 1 << 16
 
 
 @dataclass
@@ -80,29 +83,36 @@ def _children(nodes: np.ndarray, below: int) -> tuple[np.ndarray, np.ndarray]:
     return first, np.minimum(first + FANOUT, below) - first
 
 
-def traverse(a: list[Level], b: list[Level], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """All linked pairs of leaves; of a tree with itself, each pair once."""
-    same = a is b
-    da, db = len(a) - 1, len(b) - 1
-    i = j = np.zeros(1, dtype=np.int64)
-    while True:
+def _below(i: np.ndarray, j: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of each node's children with the partner it had."""
+    first, count = _children(i, size)
+    offset = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    return np.repeat(first, count) + offset, np.repeat(j, count)
+
+
+def traverse(a: list[Level], b: list[Level], percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All linked pairs of leaves in parts of bounded size; of a tree with itself, each pair once."""
+    same, start = a is b, np.zeros(1, dtype=np.int64)
+    waiting = [(len(a) - 1, len(b) - 1, start, start)]
+    while waiting:
+        da, db, i, j = waiting.pop()
+        if len(i) > SLICE_PAIRS:
+            waiting += [(da, db, i[k : k + SLICE_PAIRS], j[k : k + SLICE_PAIRS]) for k in range(0, len(i), SLICE_PAIRS)]
+            continue
         fits = _possible(a[da], b[db], i, j, percent)
         i, j = i[fits], j[fits]
         if not da and not db:
-            break
+            yield (i[i < j], j[i < j]) if same else (i, j)
+            continue
         if da >= db:
             da -= 1
-            first, count = _children(i, len(a[da].least))
-            offset = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            i, j = np.repeat(first, count) + offset, np.repeat(j, count)
+            i, j = _below(i, j, len(a[da].least))
         if db > da or same:
             db -= 1
-            first, count = _children(j, len(b[db].least))
-            offset = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            j, i = np.repeat(first, count) + offset, np.repeat(i, count)
+            j, i = _below(j, i, len(b[db].least))
         if same:
             i, j = i[i <= j], j[i <= j]
-    return (i[i < j], j[i < j]) if same else (i, j)
+        waiting.append((da, db, i, j))
 
 
 def _ordered(sets: list[np.ndarray], members: np.ndarray) -> np.ndarray:
@@ -111,8 +121,10 @@ def _ordered(sets: list[np.ndarray], members: np.ndarray) -> np.ndarray:
     return members[np.lexsort((keys[:, 2], keys[:, 1], keys[:, 0]))]
 
 
-def linked_pairs(sets: list[np.ndarray], right: np.ndarray | None, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Indexes of all pairs of sets whose Jaccard similarity is at least ``percent`` %.
+def linked_pairs(
+    sets: list[np.ndarray], right: np.ndarray | None, percent: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield indexes of all pairs of sets whose Jaccard similarity is at least ``percent`` %, in parts.
 
     ``sets`` hold sorted distinct tokens and are not empty. With ``right``, a
     flag for each set, only pairs of an unflagged and a flagged set count.
@@ -121,15 +133,23 @@ def linked_pairs(sets: list[np.ndarray], right: np.ndarray | None, percent: int)
     everyone = np.arange(len(sets))
     sides = [everyone] if right is None else [everyone[~right], everyone[right]]
     if not all(len(side) for side in sides):
-        return everyone[:0], everyone[:0]
+        return
     sides = [_ordered(sets, side) for side in sides]
     trees = [build_tree(bits[side], sizes[side]) for side in sides]
-    i, j = traverse(trees[0], trees[-1], percent)
-    return sides[0][i], sides[-1][j]
+    for i, j in traverse(trees[0], trees[-1], percent):
+        yield sides[0][i], sides[-1][j]
+
+
+def spanning_labels(size: int, links: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The smallest index that links lead to, for each of ``size`` nodes. Links are used up part by part."""
+    label = np.arange(size)
+    for i, j in links:
+        # What earlier parts have joined stays joined.
+        label = _labels(np.concatenate([i, np.arange(size)]), np.concatenate([j, label]), size)
+    return label
 
 
-def spanning_labels(size: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """The smallest index that links lead to, for each of ``size`` nodes."""
+def _labels(i: np.ndarray, j: np.ndarray, size: int) -> np.ndarray:
     label = np.arange(size)
     while True:
         new = label.copy()

@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from careflow.llm import near_copies
+from careflow.llm import near_copies, signature_tree
 from careflow.llm.near_copies import near_copy_groups
 from careflow.llm.signature_tree import linked_pairs
 
@@ -60,6 +60,23 @@ def test_repeated_rows_stay(spark):
     assert sorted(map(tuple, near_copy_groups(spark, docs).collect())) == [(1, 2, 1), (1, 2, 1), (2, 2, 1)]
 
 
+def test_one_copy_stays(spark):
+    text = " ".join(f"w{k}" for k in range(60))
+    rows = [(5, text), (3, text + " end"), (9, text), (9, text), (4, "other words"), (4, "other words"), (None, text), (7, None), (8, "")]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, first string")
+    kept = near_copies.keep_one_copy(spark, docs)
+    assert kept.columns == docs.columns
+    assert sorted((str(r.doc_id), r.first) for r in kept.collect()) == [(i, "x") for i in ["3", "4", "7", "8", "None"]]
+
+
+@pytest.mark.parametrize("slice_pairs", [1 << 16, 5])
+def test_labels_join_links_of_all_parts(monkeypatch, slice_pairs):
+    monkeypatch.setattr(signature_tree, "SLICE_PAIRS", slice_pairs)
+    chain = [np.arange(k, k + 40) for k in range(0, 300, 2)]
+    labels = signature_tree.spanning_labels(len(chain) + 1, linked_pairs([*chain, np.array([999])], None, 80))
+    assert labels.tolist() == [0] * len(chain) + [len(chain)]
+
+
 @pytest.mark.parametrize("percent", [50, 80, 100])
 def test_tree_traversal_finds_every_pair(percent):
     rng = np.random.default_rng(3)
@@ -72,6 +89,6 @@ def test_tree_traversal_finds_every_pair(percent):
     flags = rng.random(len(sets)) < 0.4
     like = lambda a, b: 100 * len(np.intersect1d(a, b)) >= percent * len(np.union1d(a, b))
     pairs = {(i, j) for i in range(130) for j in range(i) if like(sets[i], sets[j])}
-    found = {(max(p), min(p)) for p in zip(*linked_pairs(sets, None, percent))}
-    across = {(max(p), min(p)) for p in zip(*linked_pairs(sets, flags, percent))}
+    listed = lambda right: {(max(p), min(p)) for part in linked_pairs(sets, right, percent) for p in zip(*part)}
+    found, across = listed(None), listed(flags)
     assert found == pairs and across == {(i, j) for i, j in pairs if flags[i] != flags[j]}
