@@ -1,8 +1,8 @@
 """Entry points: one function per report or job, each taking a session and
 the folder holding the landed tables (``<name>.parquet`` per table).
 
-Every function builds a lazy DataFrame over the whole tables; nothing runs
-until the caller writes or collects it.
+Every function reads the whole tables and returns a DataFrame.  Stages that
+several reports share are written to shared storage while it is built.
 """
 
 from __future__ import annotations
@@ -34,6 +34,13 @@ def measure(spark: SparkSession, tables_dir: str, cfg: MeasureConfig | None = No
     )
 
 
+def _written_report(spark: SparkSession, tables_dir: str, name: str, out_dir: str | None) -> DataFrame:
+    """Without ``out_dir``, the report goes to a new folder on shared storage."""
+    from careflow.plans.run import write_report
+
+    return write_report(measure(spark, tables_dir), name, out_dir or scratch_dir(spark, "reports"))
+
+
 def code_set_narrow(spark: SparkSession, tables_dir: str) -> DataFrame:
     return measure(spark, tables_dir).code_set_narrow
 
@@ -90,16 +97,19 @@ def follow_up_outcomes_strict_keys(spark: SparkSession, tables_dir: str) -> Data
     return measure(spark, tables_dir, MeasureConfig(null_keys_match=False)).follow_up_outcomes
 
 
-def provider_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return measure(spark, tables_dir).provider_attribution
+def provider_attribution(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the agency labels of each reported visit as a CSV folder and returns the rows."""
+    return _written_report(spark, tables_dir, "provider_attribution", out_dir)
 
 
-def visit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return measure(spark, tables_dir).visit_report
+def visit_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the report of one row for each index visit as a CSV folder and returns the rows."""
+    return _written_report(spark, tables_dir, "visit_report", out_dir)
 
 
-def follow_up_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return measure(spark, tables_dir).follow_up_detail
+def follow_up_detail(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the follow-ups of each reported visit as a CSV folder and returns the rows."""
+    return _written_report(spark, tables_dir, "follow_up_detail", out_dir)
 
 
 def follow_up_code_set(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,6 +185,11 @@ def agency_follow_up_rate_monthly(spark: SparkSession, tables_dir: str) -> DataF
     return _report("agency_follow_up_rate_monthly")(measure(spark, tables_dir).visit_report)
 
 
+def follow_up_rate_by_department_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven-day follow-up rate for each complete report month and index department."""
+    return _report("follow_up_rate_by_department_month")(measure(spark, tables_dir).visit_report)
+
+
 def follow_up_rate_by_payer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _report("follow_up_rate_by_payer")(measure(spark, tables_dir).visit_report)
 
@@ -383,10 +398,11 @@ def feed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.visits()
 
 
-def follow_up_measure_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+def follow_up_measure_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes all three reports, to a new folder unless ``out_dir`` is given, and returns the visit report."""
     from careflow.plans.run import run_measure
 
-    return run_measure(measure(spark, tables_dir), scratch_dir(spark, "measure-run"))
+    return run_measure(measure(spark, tables_dir), out_dir or scratch_dir(spark, "measure-run"))
 
 
 def warehouse_extract(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careflow.functions.dates import month_start
 from careflow.plans.quality import feed_date_parse_failures
+from careflow.session import read_if_written
 
 VISIT_KEY = ("mrn", "practice_name", "visit_date")
+REPORTS_SCHEMA = (
+    "mrn string, practice_name string, visit_date date, source_file string, line_no int, "
+    "loaded_at timestamp_ntz, visit_month date"
+)
+VISITS_SCHEMA = f"{REPORTS_SCHEMA}, reports bigint"
 
 
 def land_feed(feed: DataFrame, out_dir: str) -> dict[str, str]:
@@ -44,12 +49,6 @@ class FeedVisitTable:
     def visits_path(self) -> str:
         return f"{self.root}/visits"
 
-    def _read(self, path: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(path)
-        except AnalysisException:
-            return None
-
     def merge(self, feed: DataFrame) -> None:
         """Merges cleaned feed rows (any number of files) into the table."""
         incoming = (
@@ -58,7 +57,7 @@ class FeedVisitTable:
             .withColumn("visit_month", month_start("visit_date"))
             .distinct()
         )
-        existing = self._read(self.reports_path)
+        existing = read_if_written(self.spark, self.reports_path, REPORTS_SCHEMA)
         if existing is not None:
             touched = incoming.select("visit_month").distinct()
             incoming = incoming.unionByName(
@@ -75,9 +74,10 @@ class FeedVisitTable:
         ).parquet(self.visits_path)
 
     def visits(self) -> DataFrame:
-        df = self._read(self.visits_path)
+        """The keyed rows; none if nothing has been merged yet."""
+        df = read_if_written(self.spark, self.visits_path, VISITS_SCHEMA)
         if df is None:
-            raise FileNotFoundError(f"no merged visits under {self.root}")
+            df = self.spark.createDataFrame([], VISITS_SCHEMA)
         return df.select(*VISIT_KEY, "source_file", "line_no", "loaded_at", "reports")
 
 

@@ -53,6 +53,10 @@ def follow_up_rate_by_month_payer(report: DataFrame) -> DataFrame:
     return rate_by(report.filter(F.col("month").isNotNull()), "month", "payer_class")
 
 
+def follow_up_rate_by_department_month(report: DataFrame) -> DataFrame:
+    return rate_by(report.filter(F.col("month").isNotNull()), "month", "department")
+
+
 def agency_follow_up_rate_monthly(report: DataFrame) -> DataFrame:
     return rate_by(_agency_rows(report.filter(F.col("month").isNotNull())), "month", "provider")
 

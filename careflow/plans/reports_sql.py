@@ -31,7 +31,7 @@ def _rate(keys: str, source: str, where: str = "TRUE") -> str:
     )
 
 
-BROAD_STAGES = MEASURE_STAGES.replace("JOIN code_set_narrow cs", "JOIN code_set_broad cs")
+BROAD_STAGES = MEASURE_STAGES.replace("(SELECT code FROM code_set_narrow)", "(SELECT code FROM code_set_broad)")
 
 # One row per report row and distinct label of its visit, null labels included.
 AGENCY_ROWS = """agency_rows AS (

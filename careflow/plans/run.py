@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careflow.config import MeasureConfig
-from careflow.plans.measure import (
-    Measure,
-    follow_up_detail,
-    provider_attribution,
-    visit_report,
-    widen_providers,
-)
+from careflow.plans.measure import Measure, widen_providers
 from careflow.schemas import WAREHOUSE_SCHEMAS
-from careflow.sources.feed import write_csv
+from careflow.session import scratch_dir
+from careflow.sources.feed import read_csv_folder, write_csv
 from careflow.sources.warehouse import Warehouse, land_tables, read_table
 
 REPORTS = ("visit_report", "provider_attribution", "follow_up_detail")
@@ -30,30 +27,42 @@ def provider_slot_count(report: DataFrame, fixed: int | None) -> int:
     return fixed
 
 
+def write_report(measure: Measure, name: str, out_dir: str) -> DataFrame:
+    """Writes one of ``REPORTS`` as a headed CSV folder of its name, replacing an old one, and returns its rows.
+
+    In the file, a visit's providers have a column each.
+    """
+    rows = getattr(measure, name)
+    wide = widen_providers(rows, provider_slot_count(rows, measure.cfg.provider_slots)) if name == "visit_report" else rows
+    write_csv(wide, f"{out_dir}/{name}")
+    return rows
+
+
 def run_measure(measure: Measure, out_dir: str) -> DataFrame:
     """Builds the measure and writes the three reports as headed CSV folders.
 
-    Outcomes feed all three reports, so they are checkpointed once to the
-    shared checkpoint folder; a lost executor then recomputes from there,
-    not from the warehouse.  Outputs are overwritten, so rerunning after a
-    stop writes the same files.  Returns the visit report.
+    A rerun after a stop replaces what is there.  Returns the visit report.
     """
-    cfg = measure.cfg
-    outcomes = measure.follow_up_outcomes.checkpoint()
-    attribution = provider_attribution(outcomes, measure.index_visit_detail, cfg).checkpoint()
-    report = visit_report(outcomes, attribution, cfg)
-    slots = provider_slot_count(report, cfg.provider_slots)
-    write_csv(widen_providers(report, slots), f"{out_dir}/visit_report")
-    write_csv(attribution, f"{out_dir}/provider_attribution")
-    write_csv(follow_up_detail(outcomes), f"{out_dir}/follow_up_detail")
-    return report
+    return [write_report(measure, name, out_dir) for name in REPORTS][0]
 
 
 def run_measure_from_dir(
-    spark: SparkSession, tables_dir: str, out_dir: str, cfg: MeasureConfig | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str,
+    cfg: MeasureConfig | None = None,
+    *,
+    feed_dir: str | None = None,
+    header_names: Mapping[str, str] | None = None,
 ) -> DataFrame:
+    """Runs the measure over landed tables and writes its reports to ``out_dir``.
+
+    Outside visits come from the CSV files in ``feed_dir`` (see ``read_csv_folder``
+    for ``header_names``), or else from the landed table ``external_visit``.
+    """
     wh = Warehouse.from_dir(spark, tables_dir)
-    return run_measure(Measure(wh, read_table(spark, tables_dir, "external_visit"), cfg), out_dir)
+    feed = read_csv_folder(spark, feed_dir, header_names=header_names) if feed_dir else read_table(spark, tables_dir, "external_visit")
+    return run_measure(Measure(wh, feed, cfg, work_dir=scratch_dir(spark, "measure")), out_dir)
 
 
 def extract_warehouse(spark: SparkSession, wh: Warehouse, out_dir: str) -> DataFrame:

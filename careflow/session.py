@@ -5,7 +5,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Settings the jobs are tuned for.  Adaptive execution re-plans joins from
 # runtime sizes (broadcasting a side only when it really is small), merges
@@ -51,6 +53,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def read_if_written(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame | None:
+    """The Parquet rows under ``path``, or None if nothing has been written there yet.
+
+    Any other failure to read surfaces, so unreadable data is never taken for missing data.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint root for one run's files."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

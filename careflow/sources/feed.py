@@ -8,9 +8,10 @@ Both forms are cleaned by :func:`clean_feed`.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -51,30 +52,51 @@ def clean_feed(raw: DataFrame, text_columns: Sequence[str] = FEED_TEXT_COLUMNS)
     )
 
 
+def _header_positions(spark: SparkSession, folder: str, wanted: Mapping[str, str]) -> tuple[DataFrame, int]:
+    """Where each file has its wanted columns (_path, _at), and the most columns of any file."""
+    lines = (
+        spark.read.option("pathGlobFilter", f"*{CSV_SUFFIX}").text(folder)
+        .filter(F.col("_metadata.file_block_start") == 0)
+        .select(F.col("_metadata.file_path").alias("_path"), "value", F.monotonically_increasing_id().alias("_order"))
+        .filter(trim_space("value") != "")
+    )
+    # One line for each file reaches the driver.
+    headers = lines.groupBy("_path").agg(F.min_by("value", "_order").alias("header")).collect()
+    rows, width = [], 1
+    for path, header in headers:
+        names = [name.strip().upper() for name in next(csv.reader([header.removeprefix("\ufeff")]))]
+        missing = [text for text in wanted if text not in names]
+        if missing:
+            raise ValueError(f"{path} has no column {', '.join(missing)}")
+        rows.append((path, [names.index(text) for text in wanted]))
+        width = max(width, len(names))
+    return spark.createDataFrame(rows, "_path string, _at array<int>"), width
+
+
 def read_csv_folder(
     spark: SparkSession,
     folder: str,
     *,
     header_names: Mapping[str, str] | None = None,
-    width: int = len(FEED_TEXT_COLUMNS),
     multi_line: bool = False,
 ) -> DataFrame:
     """Stacks a folder of headed CSV files by column name, all as text.
 
     ``header_names`` maps each output column to its header text in the files
     (matched ignoring case and surrounding spaces); by default the output
-    column names are the header texts.  Files may order their columns
-    differently: each file's header row is found and used to place its
-    fields, in one distributed scan.  Only names ending in '.csv' are read.
-    The result has the feed columns plus ``source_file`` (the file name) and
-    ``loaded_at`` (the file's modification time); header rows are dropped.
+    column names are the header texts.  Files may have their columns in any
+    order and further ones besides.  A file that lacks a column stops the run
+    with a ValueError naming it.  Only names ending in '.csv' are read.
+    The result has the feed columns plus ``source_file`` (the file name),
+    ``line_no`` (the row's number in its file; the header is 1, blank lines do
+    not count) and ``loaded_at`` (the file's modification time).
     """
     names = dict(header_names or {c: c for c in FEED_TEXT_COLUMNS})
     wanted = {v.strip().upper(): k for k, v in names.items()}
-    positions = [f"_c{i}" for i in range(width)]
-    schema = StructType([StructField(p, StringType()) for p in positions])
+    places, width = _header_positions(spark, folder, wanted)
+    fields = [f"_c{i}" for i in range(width)]
     rows = (
-        spark.read.schema(schema)
+        spark.read.schema(StructType([StructField(f, StringType()) for f in fields]))
         .option("header", False)
         .option("escape", '"')
         .option("multiLine", multi_line)
@@ -82,30 +104,20 @@ def read_csv_folder(
         .option("ignoreTrailingWhiteSpace", False)
         .option("pathGlobFilter", f"*{CSV_SUFFIX}")
         .csv(folder)
-        .withColumn("_path", F.col("_metadata.file_path"))
-        .withColumn("_mtime", F.col("_metadata.file_modification_time"))
+        .select(
+            F.array(*fields).alias("_fields"),
+            F.col("_metadata.file_path").alias("_path"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.col("_metadata.file_modification_time").alias("_mtime"),
+            # Rises along each block of a file.
+            F.monotonically_increasing_id().alias("_order"),
+        )
     )
-    # A header row holds exactly the expected column names, in some order.
-    key_values = [F.upper(trim_space(p)) for p in positions]
-    is_header = F.array_sort(F.array(*[F.coalesce(k, F.lit("")) for k in key_values])) == F.array_sort(
-        F.array(*[F.lit(k) for k in list(wanted) + [""] * (width - len(wanted))])
-    )
-    flagged = rows.withColumn("_is_header", is_header)
-    headers = flagged.filter("_is_header").select(
-        "_path", *[F.upper(trim_space(p)).alias(f"_h{i}") for i, p in enumerate(positions)]
-    ).dropDuplicates(["_path"])
-    data = flagged.filter(~F.col("_is_header")).join(headers, "_path", "inner")
-    out = []
-    for header_text, name in wanted.items():
-        expr = None
-        for i, p in enumerate(positions):
-            test = F.col(f"_h{i}") == F.lit(header_text)
-            expr = F.when(test, F.col(p)) if expr is None else expr.when(test, F.col(p))
-        out.append(expr.alias(name))
-    file_name = F.element_at(F.split(F.col("_path"), "/"), -1)
-    return data.select(
-        file_name.alias("source_file"),
-        *out,
+    numbered = rows.withColumn("line_no", F.row_number().over(Window.partitionBy("_path").orderBy("_block", "_order")))
+    return numbered.filter("line_no > 1").join(places, "_path").select(
+        F.element_at(F.split("_path", "/"), -1).alias("source_file"),
+        "line_no",
+        *(F.col("_fields")[F.col("_at")[i]].alias(name) for i, name in enumerate(wanted.values())),
         F.col("_mtime").cast("timestamp_ntz").alias("loaded_at"),
     )
 

@@ -102,9 +102,9 @@ def land_tables(
         path = table_path(out_dir, name)
         if name == "encounter":
             month = (F.col("start_date_key") / 100).cast("int")
-            df.withColumn("start_month_key", month).write.mode("overwrite").partitionBy(
-                "start_month_key"
-            ).parquet(path)
+            # A session may overwrite only the partitions at hand; months that are gone must go here too.
+            writer = df.withColumn("start_month_key", month).write.option("partitionOverwriteMode", "static")
+            writer.mode("overwrite").partitionBy("start_month_key").parquet(path)
         else:
             df.write.mode("overwrite").parquet(path)
         written[name] = path

@@ -15,11 +15,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careflow.schemas import FEED_SCHEMA
+from careflow.session import read_if_written
 from careflow.sources.feed import clean_feed
 
 VISIT_KEY = ("mrn", "practice_name", "visit_date")
@@ -71,9 +71,8 @@ SINK_SCHEMA = "mrn string, practice_name string, visit_date date, first_loaded_a
 
 def read_feed_visits(spark: SparkSession, sink_dir: str) -> DataFrame:
     """The ingested table: one row per visit key with its first load time."""
-    try:
-        written = spark.read.parquet(sink_dir)
-    except AnalysisException:
+    written = read_if_written(spark, sink_dir, SINK_SCHEMA)
+    if written is None:
         written = spark.createDataFrame([], SINK_SCHEMA)
     return written.groupBy(*VISIT_KEY).agg(F.min("first_loaded_at").alias("first_loaded_at"))
 

@@ -20,12 +20,12 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from careflow.config import MeasureConfig
 from careflow.plans.measure import Measure
 from careflow.schemas import FEED_SCHEMA, WAREHOUSE_SCHEMAS
+from careflow.session import read_if_written
 from careflow.sources.warehouse import Warehouse
 
 STREAMED_TABLES = ("encounter", "diagnosis_event", "external_visit")
@@ -63,11 +63,8 @@ def start_landing(
 
 def read_landed(spark: SparkSession, table: str, landed_dir: str) -> DataFrame:
     schema = _schema(table)
-    try:
-        df = spark.read.parquet(f"{landed_dir}/{table}")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    return df.select(*schema.fieldNames())
+    df = read_if_written(spark, f"{landed_dir}/{table}", schema)
+    return spark.createDataFrame([], schema) if df is None else df.select(*schema.fieldNames())
 
 
 def refresh_outcomes(

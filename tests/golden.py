@@ -185,11 +185,5 @@ def write_feed_files(folder: str) -> None:
 
 
 def feed(spark: SparkSession, folder: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
     write_feed_files(folder)
-    rows = read_csv_folder(spark, folder)
-    return rows.select(
-        "source_file", F.lit(None).cast("int").alias("line_no"), "mrn", "practice_name",
-        "last_seen", "extra_1", "extra_2", "loaded_at",
-    )
+    return read_csv_folder(spark, folder)
