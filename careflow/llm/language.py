@@ -17,8 +17,8 @@ from careflow.llm.wordhash import text_blocks
 SAMPLE_WINDOWS = 1000
 #: The language of a text without letters.
 UNDETERMINED = "und"
-#: Texts whose best language scores less are rejected: no known language fits them.
-LEAST_SCORE = 0.4
+#: A text is in no known language if its best one lies less than this share of the way from chance to certainty.
+LEAST_MARGIN = 0.05
 
 
 def learn_languages(labelled: DataFrame, sample_windows: int = SAMPLE_WINDOWS) -> ByteNet:
@@ -91,15 +91,17 @@ def identify_languages(docs: DataFrame, net: ByteNet, keep: list[str]) -> DataFr
     return given.mapInArrow(_predict(net, keep), schema)
 
 
-def keep_known_languages(docs: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
+def keep_known_languages(docs: DataFrame, least_margin: float = LEAST_MARGIN) -> DataFrame:
     """The rows of ``docs`` whose text is in a language that its labels (column lang) teach.
 
-    Dropped are texts without a letter and those that fit no language well. If no
-    row has a language, nothing can be judged and all texts with a letter stay.
+    Dropped are texts without a letter and those that fit all languages alike. Mixed
+    and noisy texts stay. If no row has a language, all texts with a letter stay.
     """
     net = learn_languages(docs)
     if not net.labels:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
+    chance = 1 / len(net.labels)
+    least_score = chance + least_margin * (1 - chance) - 1e-6  # of one language alone, all texts stay
     found = identify_languages(docs.withColumnsRenamed({"lang_pred": "__lang_pred", "score": "__score"}), net, [
         {"lang_pred": "__lang_pred", "score": "__score"}.get(c, c) for c in docs.columns
     ])
