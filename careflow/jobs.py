@@ -267,9 +267,7 @@ def late_data_outcome_changes(spark: SparkSession, tables_dir: str) -> DataFrame
 
     m = measure(spark, tables_dir)
     snapshot = F.lit("2026-06-01 00:00:00").cast("timestamp_ntz")
-    before = Measure(
-        m.wh, m.feed_raw.filter(F.col("loaded_at") < snapshot), m.cfg, m.work_dir + "/before"
-    )
+    before = m.with_feed(m.feed_raw.filter(F.col("loaded_at") < snapshot))
     return _report("late_data_outcome_changes")(before.follow_up_outcomes, m.follow_up_outcomes)
 
 

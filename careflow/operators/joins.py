@@ -45,8 +45,3 @@ def join_on_keys(
             {k: F.coalesce(F.col(k), F.col(k + RIGHT_SUFFIX)) for k in keys}
         )
     return joined.drop(*[k + RIGHT_SUFFIX for k in keys])
-
-
-def distinct_except(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Distinct rows of ``left`` absent from ``right``, nulls comparing equal."""
-    return left.subtract(right.select(*left.columns))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careflow.operators.joins import distinct_except, key_match
+from careflow.operators.joins import key_match
 
 BUCKET = "__bucket"
 
@@ -66,6 +66,48 @@ def band_join(
     return lhs.join(rhs, cond, "inner").drop(BUCKET, BUCKET + "_r")
 
 
+def _band_existence(
+    how: str,
+    left: DataFrame,
+    right: DataFrame,
+    *,
+    left_key: str,
+    right_key: str,
+    left_date: str,
+    right_date: str,
+    low: int,
+    high: int,
+    null_safe: bool,
+    condition: Column | None,
+) -> DataFrame:
+    """Semi or anti join on the band.
+
+    Here the right side's distinct (key, date) pairs are copied to the buckets,
+    so each left row stays single and is decided by its first partner.
+    """
+    if high < low:
+        raise ValueError("window end precedes its start")
+    width = high - low + 1
+    if condition is not None:
+        right = right.filter(condition)
+    day = _epoch_day(F.col(right_date))
+    partners = (
+        right.filter(F.col(right_date).isNotNull())
+        .select(right_key, right_date)
+        .distinct()
+        .withColumn(
+            BUCKET, F.explode(F.sequence(F.floor((day - high) / width), F.floor((day - low) / width)))
+        )
+    )
+    cond = (
+        key_match(F.col(left_key), F.col(right_key), null_safe)
+        & (F.floor(_epoch_day(F.col(left_date)) / width) == F.col(BUCKET))
+        & (F.col(right_date) >= F.date_add(F.col(left_date), low))
+        & (F.col(right_date) <= F.date_add(F.col(left_date), high))
+    )
+    return left.distinct().join(partners, cond, how)
+
+
 def band_semi(
     left: DataFrame,
     right: DataFrame,
@@ -79,23 +121,31 @@ def band_semi(
     null_safe: bool = False,
     condition: Column | None = None,
 ) -> DataFrame:
-    """Distinct rows of ``left`` having at least one band partner."""
-    keep = left.columns
-    pairs = band_join(
-        left,
-        right if condition is not None else right.select(right_key, right_date),
-        left_key=left_key,
-        right_key=right_key,
-        left_date=left_date,
-        right_date=right_date,
-        low=low,
-        high=high,
-        null_safe=null_safe,
-        condition=condition,
+    """Distinct rows of ``left`` having at least one band partner.
+
+    ``condition`` says which rows of ``right`` count.
+    """
+    return _band_existence(
+        "left_semi", left, right, left_key=left_key, right_key=right_key, left_date=left_date,
+        right_date=right_date, low=low, high=high, null_safe=null_safe, condition=condition,
     )
-    return pairs.select(*keep).distinct()
 
 
-def band_anti(left: DataFrame, right: DataFrame, **kwargs) -> DataFrame:
-    """Distinct rows of ``left`` with no band partner (nulls compare equal)."""
-    return distinct_except(left.distinct(), band_semi(left, right, **kwargs))
+def band_anti(
+    left: DataFrame,
+    right: DataFrame,
+    *,
+    left_key: str,
+    right_key: str,
+    left_date: str,
+    right_date: str,
+    low: int,
+    high: int,
+    null_safe: bool = False,
+    condition: Column | None = None,
+) -> DataFrame:
+    """Distinct rows of ``left`` with no band partner; a row without a date has none."""
+    return _band_existence(
+        "left_anti", left, right, left_key=left_key, right_key=right_key, left_date=left_date,
+        right_date=right_date, low=low, high=high, null_safe=null_safe, condition=condition,
+    )

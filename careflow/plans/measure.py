@@ -103,6 +103,16 @@ def _start_dates(wh: Warehouse, cfg: MeasureConfig, name: str = "start_date") ->
     )
 
 
+def _encounters(wh: Warehouse, cfg: MeasureConfig) -> DataFrame:
+    """Encounters without those whose date key lies below the period's first.
+
+    The bound is a scalar subquery, which reaches the scan as a plain value, so
+    files and row groups of earlier months are skipped.
+    """
+    first = _start_dates(wh, cfg).select(F.min("start_date_key")).scalar()
+    return wh.encounter.filter(F.col("start_date_key") >= first)
+
+
 def _end_dates(wh: Warehouse) -> DataFrame:
     return wh.calendar_day.select(
         F.col("date_key").alias("end_date_key"), F.col("calendar_date").alias("end_date")
@@ -130,7 +140,7 @@ def index_encounters(wh: Warehouse, cfg: MeasureConfig, codes: DataFrame) -> Dat
     One row per encounter x qualifying code x current version, before the
     care-team and lookup joins.
     """
-    enc = wh.encounter.filter(
+    enc = _encounters(wh, cfg).filter(
         ~F.col("is_admission")
         & in_folded("admission_type", cfg.index_admission_types)
         & in_folded("disposition", cfg.home_dispositions)
@@ -203,7 +213,7 @@ def index_visits(detail: DataFrame) -> DataFrame:
 
 def acute_encounter_base(wh: Warehouse, cfg: MeasureConfig) -> DataFrame:
     """Admissions and ED visits that can disqualify an index visit (no code)."""
-    enc = wh.encounter.filter(
+    enc = _encounters(wh, cfg).filter(
         (F.col("is_admission") | F.col("is_ed"))
         & F.col("admission_type").isNotNull()
         & ~equals_folded("admission_type", cfg.non_excluding_type)
@@ -303,7 +313,7 @@ def outpatient_visits(wh: Warehouse, cfg: MeasureConfig) -> DataFrame:
     dx = live_primary_diagnoses(wh, cfg).join(admitted, "diagnosis_key").select(
         "encounter_key", "code"
     )
-    enc = wh.encounter.filter(
+    enc = _encounters(wh, cfg).filter(
         ~F.col("is_admission") & in_folded("admission_type", cfg.outpatient_admission_types)
     )
     enc = (
@@ -466,11 +476,9 @@ def widen_providers(report: DataFrame, slots: int) -> DataFrame:
 
 # Settings that change only the outcome stage and what follows it.
 _OUTCOME_SETTINGS = frozenset({"follow_up_days", "null_keys_match", "as_of", "maturity_days"})
-_UPSTREAM_STAGES = (
-    "code_set_narrow", "code_set_broad", "index_codes", "index_visit_detail", "index_visits",
-    "acute_encounters", "excluded_visits", "denominator", "outpatient_visits", "feed",
-    "external_visits", "follow_up_pool",
-)
+# What the outcome stage and the reports read, by where it comes from.
+_WAREHOUSE_STAGES = ("index_visit_detail", "index_visits", "denominator", "outpatient_visits")
+_FEED_STAGES = ("feed", "external_visits", "follow_up_pool")
 
 
 class Measure:
@@ -500,13 +508,21 @@ class Measure:
 
     def with_config(self, **changes) -> Measure:
         """The same run with other settings; unaffected stages are shared."""
+        stages = ()
+        if set(changes) <= _OUTCOME_SETTINGS:
+            stages = _WAREHOUSE_STAGES + (() if self.feed_raw is None else _FEED_STAGES)
+        return self._variant_of(self.feed_raw, self.cfg.with_(**changes), stages)
+
+    def with_feed(self, feed_raw: DataFrame) -> Measure:
+        """The same run with another feed; the warehouse stages are shared."""
+        return self._variant_of(feed_raw, self.cfg, _WAREHOUSE_STAGES)
+
+    def _variant_of(self, feed_raw: DataFrame | None, cfg: MeasureConfig, stages: tuple[str, ...]) -> Measure:
         self._variant += 1
         work = f"{self.work_dir}/variant-{self._variant}" if self.work_dir else None
-        other = Measure(self.wh, self.feed_raw, self.cfg.with_(**changes), work)
-        if set(changes) <= _OUTCOME_SETTINGS:
-            for name in _UPSTREAM_STAGES:
-                if name in self.__dict__:
-                    other.__dict__[name] = self.__dict__[name]
+        other = Measure(self.wh, feed_raw, cfg, work)
+        for name in stages:
+            other.__dict__[name] = getattr(self, name)
         return other
 
     def _shared(self, name: str, df: DataFrame) -> DataFrame:

@@ -93,8 +93,9 @@ def land_tables(
 ) -> dict[str, str]:
     """Writes typed tables as Parquet under ``out_dir``, replacing old copies.
 
-    Encounters are partitioned by arrival month key so date-bounded stages
-    read only the months they need.  Returns the written paths.
+    Encounters are partitioned by arrival month key.  Each file then covers one
+    month of date keys, so date-bounded stages skip the files of other months by
+    their statistics.  Returns the written paths.
     """
     written = {}
     for name in names or tables:

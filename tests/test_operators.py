@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from careflow.operators.graph import connected_components
 from careflow.operators.sessionize import episodes
-from careflow.operators.temporal import band_anti, band_join
+from careflow.operators.temporal import band_anti, band_join, band_semi
 from careflow.plans.reports import nearest_rank_percentiles
 
 BASE = dt.date(2026, 1, 1)
@@ -71,6 +71,27 @@ def test_band_anti(spark):
     assert sorted(r.lid for r in kept.collect()) == [2, 3]
 
 
+def test_band_existence_matches_brute_force(spark):
+    left = _rows(3, 200, ["a", "b", None])
+    right = _rows(4, 60, ["a", None, "c"])
+    ldf = spark.createDataFrame(left + left[:5], "lid int, lkey string, ld date")
+    rdf = spark.createDataFrame(right + right[:5], "rid int, rkey string, rd date")
+    for low, high, null_safe in [(0, 7, True), (0, 7, False), (-3, 12, True), (2, 2, True)]:
+        band = dict(left_key="lkey", right_key="rkey", left_date="ld", right_date="rd",
+                    low=low, high=high, null_safe=null_safe, condition=F.col("rid") > 9)
+        want = {
+            li for li, lk, ld in left for ri, rk, rd in right
+            if ri > 9 and ld is not None and rd is not None
+            and lk == rk and (null_safe or lk is not None) and low <= (rd - ld).days <= high
+        }
+        assert want
+        semi = band_semi(ldf, rdf, **band)
+        assert sorted(r.lid for r in semi.collect()) == sorted(want)
+        anti = [r.lid for r in band_anti(ldf, rdf, **band).collect()]
+        assert sorted(anti) == sorted({r[0] for r in left} - want)
+        assert "Inner" not in semi._jdf.queryExecution().optimizedPlan().toString()
+
+
 def _episodes_brute(rows, gap):
     out = {}
     by_key = {}

@@ -32,6 +32,13 @@ def test_scans_prune_columns_and_push_filters(lazy_run):
     plan = lazy_run.index_visit_detail._jdf.queryExecution().executedPlan().toString()
     encounter_scan = [line for line in plan.splitlines() if "encounter.parquet" in line and "Scan" in line]
     assert encounter_scan
-    assert any("PushedFilters: [IsNotNull(is_admission), Not(EqualTo(is_admission,true))" in s
-               or "PushedFilters: [IsNotNull(is_admission)" in s for s in encounter_scan)
+    assert all("IsNotNull(is_admission)" in s.split("PushedFilters:")[1] for s in encounter_scan)
     assert all("visit_type" not in s for s in encounter_scan)
+
+
+@pytest.mark.parametrize("stage", ("index_visit_detail", "acute_encounters", "outpatient_visits"))
+def test_scans_skip_encounters_before_the_period(lazy_run, stage):
+    plan = getattr(lazy_run, stage)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "encounter.parquet" in line and "Scan" in line]
+    assert scans
+    assert all("GreaterThanOrEqual(start_date_key" in s.split("PushedFilters:")[1] for s in scans)
