@@ -17,8 +17,8 @@ import numpy as np
 FANOUT = 8
 #: Node pairs are compared in slices of at most this many 64-bit words.
 SLICE_WORDS = 1 << 20
-#: So many node pairs are followed further down at once.
-SLICE_PAIRS = 1 << 16
+#: So many node pairs are followed further down at once; each has up to FANOUT**2 pairs below it.
+SLICE_PAIRS = 1 << 12
 
 
 @dataclass
@@ -96,7 +96,7 @@ def traverse(a: list[Level], b: list[Level], percent: int) -> Iterator[tuple[np.
     waiting = [(len(a) - 1, len(b) - 1, start, start)]
     while waiting:
         da, db, i, j = waiting.pop()
-        if len(i) > SLICE_PAIRS:
+        if (da or db) and len(i) > SLICE_PAIRS:
             waiting += [(da, db, i[k : k + SLICE_PAIRS], j[k : k + SLICE_PAIRS]) for k in range(0, len(i), SLICE_PAIRS)]
             continue
         fits = _possible(a[da], b[db], i, j, percent)
