@@ -235,6 +235,11 @@ def follow_up_30_day_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _report("follow_up_30_day_report")(m.follow_up_outcomes, wide.follow_up_outcomes)
 
 
+def follow_up_cumulative_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = measure(spark, tables_dir)
+    return _report("follow_up_cumulative_curve")(m.visit_report, m.denominator, m.follow_up_pool, m.cfg)
+
+
 def follow_up_by_practice(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _report("follow_up_by_practice")(measure(spark, tables_dir).follow_up_detail)
 

@@ -16,7 +16,7 @@ from careflow.config import MeasureConfig
 from careflow.functions.dates import at_midnight, days_between, month_start
 from careflow.functions.text import collapse_space, equals_folded, label_by_rules, normalized_code
 from careflow.operators.joins import join_on_keys
-from careflow.operators.temporal import band_anti, band_semi
+from careflow.operators.temporal import band_anti, band_join, band_semi
 from careflow.sources.warehouse import Warehouse
 
 
@@ -160,6 +160,39 @@ def follow_up_30_day_report(outcomes_7: DataFrame, outcomes_30: DataFrame) -> Da
     ).select("visit_id", "end_date", "success_7", "success_30")
 
 
+def follow_up_cumulative_curve(
+    report: DataFrame, denom: DataFrame, pool: DataFrame, cfg: MeasureConfig, last_day: int = 30
+) -> DataFrame:
+    """Share of each complete month's visits followed up by each day after discharge.
+
+    Every month has a row for each day from 0 to ``last_day``.
+    """
+    first = (
+        band_join(
+            denom.select("visit_id", "mrn", "end_date").distinct(),
+            pool.select(F.col("mrn").alias("_pool_mrn"), "visit_date").distinct(),
+            left_key="mrn",
+            right_key="_pool_mrn",
+            left_date="end_date",
+            right_date="visit_date",
+            low=0,
+            high=last_day,
+            null_safe=cfg.null_keys_match,
+        )
+        .groupBy("visit_id")
+        .agg(F.min(days_between("visit_date", "end_date")).alias("first_day"))
+    )
+    visits = report.filter(F.col("month").isNotNull()).select("month", "visit_id")
+    counted = join_on_keys(visits, first, ["visit_id"], "left").groupBy("month", "first_day").count()
+    reached = F.when(F.col("first_day") <= F.col("day"), F.col("count")).otherwise(0)
+    return (
+        counted.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(last_day))))
+        .groupBy("month", "day")
+        .agg(F.sum("count").alias("visits"), F.sum(reached).alias("followed_up"))
+        .withColumn("share", F.col("followed_up") / F.col("visits"))
+    )
+
+
 def follow_up_by_practice(detail: DataFrame) -> DataFrame:
     return (
         detail.filter(F.col("practice_name").isNotNull())
