@@ -1,10 +1,11 @@
 """Benchmark decontamination: find copied benchmark items, also with changed numbers, names and units.
 
 Numbers, names and units become typed placeholders, so a question asked with other
-values keeps its windows of eight words. Document windows meet benchmark windows in
-a hash join. Windows in line with each other form a passage. It counts as a copy if it is long
-enough and its values changed consistently: one value of the item always became
-the same value in the document.
+values keeps its windows. A window has eight words, or more until it holds enough that
+are no placeholders. Document windows meet benchmark windows in a hash join. Windows in
+line with each other form a passage. It counts as a copy if it is long enough and its
+values changed consistently: one value of the item always became the same value in the
+document. Items too short or too bare for such windows are searched for word for word.
 """
 
 from __future__ import annotations
@@ -13,14 +14,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careflow.llm.byte_net import fold_case
-from careflow.llm.wordhash import mix, shingles, span_hashes, text_blocks, word_spans
+from careflow.llm.wordhash import mix, run_hashes, span_hashes, text_blocks, word_spans
 
 WINDOW_WORDS = 8
-#: Each window needs as many words that aren't placeholders.
+#: Each window goes on until it has as many words that aren't placeholders.
 LEAST_PLAIN = 4
 #: A passage of this many words in line is a copy, or a whole item if that is shorter.
 PASSAGE_WORDS = 13
@@ -41,7 +42,10 @@ _DIGIT = (_BYTES >= ord("0")) & (_BYTES <= ord("9"))
 _CAPITAL = (_BYTES >= ord("A")) & (_BYTES <= ord("Z"))
 _STOP = np.isin(_BYTES, np.frombuffer(b".!?:\n", np.uint8))
 
-WINDOWS = "hash long, at int, slots array<long>"
+#: How windows are read: capitals inside a sentence are names, all capitals are, or word for word.
+#: A capital that opens a sentence may be a name or not, so both readings are compared.
+INNER_NAMES, ALL_NAMES, LITERAL = range(3)
+WINDOWS = "form int, hash long, at int, end int, slots array<long>"
 
 
 def _unit_hashes() -> np.ndarray:
@@ -49,8 +53,9 @@ def _unit_hashes() -> np.ndarray:
     return span_hashes(raw, *word_spans(raw, np.array([0, len(raw)]))[:2])
 
 
-def canonical_words(raw: np.ndarray, offsets: np.ndarray, names: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of every word: its hash without punctuation, and its canonical hash; whether it is a placeholder; first word of each row."""
+def canonical_words(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of every word: its hash without punctuation; its placeholder or 0 if names are plain words; whether it is a name
+    inside a sentence, and anywhere; first word of each row."""
     first, last, _ = word_spans(raw, offsets)
     core = np.append(np.flatnonzero(_PLAIN[raw]), len(raw))
     first, last = core[np.searchsorted(core, first)], core[np.searchsorted(core, last) - 1] + 1
@@ -69,50 +74,106 @@ def canonical_words(raw: np.ndarray, offsets: np.ndarray, names: bool = True) ->
     capital = accented | _CAPITAL[padded[:-1]]
     second = first + 1 + accented[first]
     shouted = capital[second] & (second < last)
-    name = capital[first] & ~shouted & ~opens & ~number & names
+    name = capital[first] & ~shouted & ~number
     unit = np.isin(words, _unit_hashes())
     unit[1:] &= number[:-1]
     unit[:1] = False
-    canonical = np.select([number, unit, name], [NUMBER, UNIT, NAME], words)
-    return words, canonical, number | unit | name, starts
+    return words, np.select([number, unit], [NUMBER, UNIT], np.uint64(0)), name & ~opens, name, starts
 
 
-def _windows(texts: pa.Array, known: np.ndarray | None, names: bool) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
-    """Yield (row of each window, windows) of all texts, only those in the filter ``known`` if given."""
+def _template_runs(plain: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and end word of all windows: the shortest from each word on, and up to each word, with enough (plain) words.
+
+    A row with fewer words than a window is one window.
+    """
+    sizes, words = np.diff(starts), np.arange(len(plain))
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    places, before = np.flatnonzero(plain), np.concatenate([[0], np.cumsum(plain)])
+    far = np.full(LEAST_PLAIN, len(plain) + WINDOW_WORDS)
+    end = np.maximum(words + WINDOW_WORDS, np.concatenate([places, far])[before[:-1] + LEAST_PLAIN - 1] + 1)
+    onward = end <= starts[row + 1]
+    begin = np.concatenate([np.full(LEAST_PLAIN, -1), places])[before[1:]]
+    back = (begin >= starts[row]) & (begin < words + 1 - WINDOW_WORDS)
+    short = np.flatnonzero((sizes < WINDOW_WORDS) & (before[starts[1:]] - before[starts[:-1]] >= LEAST_PLAIN))
+    return np.concatenate([words[onward], begin[back], starts[short]]), np.concatenate([end[onward], words[back] + 1, starts[short + 1]])
+
+
+def _literal_runs(sizes: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and end word of all runs of ``length`` words. Very short ones only count as a whole row."""
+    room = np.where(sizes >= length if length >= LEAST_PLAIN else sizes == length, sizes - length + 1, 0)
+    begin = np.repeat(starts[:-1] - np.cumsum(room) + room, room) + np.arange(room.sum())
+    return begin, begin + length
+
+
+def _windows(texts: pa.Array, search: tuple[np.ndarray, list[int]] | None) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
+    """Yield (row of each window, windows) of all texts: of benchmark items, or what ``search`` (see ``_search_for``) lets through."""
     for row, raw, offsets in text_blocks(texts):
-        words, canonical, slot, starts = canonical_words(raw, offsets, names)
-        hashes, bounds = shingles(canonical, starts, WINDOW_WORDS)
-        rows = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        at = np.arange(len(hashes)) - bounds[rows]
-        begin = starts[rows] + at
-        end = np.minimum(begin + WINDOW_WORDS, starts[rows + 1])
-        slots = np.concatenate([[0], np.cumsum(slot)])
-        kept = end - begin - (slots[end] - slots[begin]) >= LEAST_PLAIN
-        if known is not None:
-            kept &= known[(hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
-        kept = np.flatnonzero(kept)
-        values = [words[b:e][slot[b:e]].view(np.int64) for b, e in zip(begin[kept], end[kept], strict=True)]
-        columns = [pa.array(hashes[kept].view(np.int64)), pa.array(at[kept], pa.int32()), pa.array(values, pa.list_(pa.int64()))]
-        yield row + rows[kept], pa.RecordBatch.from_arrays(columns, ["hash", "at", "slots"])
-
-
-def _template_windows(rows: DataFrame, known: np.ndarray | None = None, names: bool = True) -> DataFrame:
-    """All template windows of ``rows`` (key, text): key, hash, at and the values of its placeholders."""
+        words, values, inner, anywhere, starts = canonical_words(raw, offsets)
+        sizes = np.diff(starts)
+        found = []
+        # Text in capitals or lower case shows no names, so items are also searched for with their names as plain words.
+        readings = [(INNER_NAMES, inner)] + ([(INNER_NAMES, np.zeros_like(inner))] if search is None else [])
+        for form, name in readings:
+            canonical = np.where(values > 0, values, np.where(name, NAME, words))
+            slot = (values > 0) | name
+            found.append((form, canonical, slot, *_template_runs(~slot, starts)))
+        if search is None:
+            plain = np.concatenate([[0], np.cumsum((values == 0) & ~inner)])
+            bare = (sizes < WINDOW_WORDS) | (plain[starts[1:]] - plain[starts[:-1]] < LEAST_PLAIN)
+            lengths = np.where(bare, np.minimum(sizes, PASSAGE_WORDS), 0)
+        for length in np.unique(lengths[lengths > 0]) if search is None else search[1]:
+            of = sizes if search is not None else np.where(lengths == length, sizes, 0)
+            found.append((LITERAL, words, np.zeros(len(words), bool), *_literal_runs(of, starts, int(length))))
+        for form, canonical, slot, begin, end in found:
+            hashes = run_hashes(canonical, begin, end)
+            if search is not None:
+                kept = np.flatnonzero(search[0][(hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
+                hashes, begin, end = hashes[kept], begin[kept], end[kept]
+            rows = np.searchsorted(starts, begin, side="right") - 1
+            changed = [words[b:e][slot[b:e]].view(np.int64) for b, e in zip(begin, end, strict=True)]
+            columns = [
+                pa.array(np.full(len(begin), form), pa.int32()), pa.array(hashes.view(np.int64)), pa.array(begin - starts[rows], pa.int32()),
+                pa.array(end - starts[rows], pa.int32()), pa.array(changed, pa.list_(pa.int64())),
+            ]
+            yield row + rows, pa.RecordBatch.from_arrays(columns, ["form", "hash", "at", "end", "slots"])
+
+
+def _all_windows(rows: DataFrame, search: tuple[np.ndarray, list[int]] | None = None) -> DataFrame:
+    """All windows of ``rows`` (key, text): key, form, hash, first and end word, and the values of its placeholders."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, windows in _windows(batch.column("text"), known, names):
+            for row, windows in _windows(batch.column("text"), search):
                 yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(row)), *windows.columns], ["key", *windows.schema.names])
 
     return rows.mapInArrow(run, f"key {rows.schema['key'].dataType.simpleString()}, {WINDOWS}")
 
 
-def _filter_of(windows: DataFrame) -> np.ndarray:
-    """Which leading bits occur among the hashes; at most 2**FILTER_BITS values reach the driver."""
+def _search_for(windows: DataFrame) -> tuple[np.ndarray, list[int]]:
+    """Which leading bits occur among the hashes, and the lengths of literal windows.
+
+    At most 2**FILTER_BITS values for each of a few lengths reach the driver.
+    """
     lead = F.shiftrightunsigned("hash", 64 - FILTER_BITS).cast("int").alias("lead")
+    length = F.when(F.col("form") == LITERAL, F.col("end") - F.col("item_at")).otherwise(0).alias("length")
+    found = windows.select(lead, length).distinct().toArrow()
     known = np.zeros(1 << FILTER_BITS, dtype=bool)
-    known[windows.select(lead).distinct().toArrow().column("lead").to_numpy()] = True
-    return known
+    known[found.column("lead").to_numpy()] = True
+    return known, sorted({n for n in found.column("length").unique().to_pylist() if n})
+
+
+def _words_in_line(spans: Column) -> Column:
+    """How many words a passage has, from its windows (at, end). A break costs as many words as windows overlap."""
+    start = F.struct(F.lit(0).alias("reach"), F.lit(WINDOW_WORDS - 1).alias("words"))
+
+    def add(total: Column, span: Column) -> Column:
+        new = F.when(span["at"] < total["reach"], F.greatest(span["end"] - total["reach"], F.lit(0)))
+        return F.struct(
+            F.greatest(total["reach"], span["end"]).alias("reach"),
+            (total["words"] + F.coalesce(new, span["end"] - span["at"] - WINDOW_WORDS + 1)).alias("words"),
+        )
+
+    return F.aggregate(F.array_sort(spans), start, add, lambda total: total["words"])
 
 
 def copied_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -120,19 +181,18 @@ def copied_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` (doc_id, text) are searched whole for ``benchmark`` (item_id, text). ``words`` is the
     length of the longest copied passage, ``text_key`` a hash of the document's text. An item
-    with fewer words than a window counts only where it is a whole document. Null and
+    with fewer than four words counts only where it is a whole document. Null and
     empty texts match nothing. Repeated rows count once, other columns are ignored.
     """
     items = benchmark.select(F.struct("item_id").alias("key"), "text").distinct()
-    # Text in capitals or lower case shows no names, so items are also searched for with their names as plain words.
-    item_windows = _template_windows(items).union(_template_windows(items, names=False)).distinct().select(
-        F.col("key.item_id").alias("item_id"), "hash", F.col("at").alias("item_at"), F.col("slots").alias("item_slots")
+    item_windows = _all_windows(items).distinct().select(
+        F.col("key.item_id").alias("item_id"), "form", "hash", F.col("at").alias("item_at"), "end", F.col("slots").alias("item_slots")
     )
-    lengths = item_windows.groupBy("item_id").agg((F.max("item_at") + WINDOW_WORDS).alias("item_words"))
+    lengths = item_windows.groupBy("item_id").agg(F.max("end").alias("item_words"))
     keyed = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("key"), "text")
-    found = _template_windows(keyed, _filter_of(item_windows)).join(item_windows, "hash")
-    passages = found.groupBy("key", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        (F.count_distinct("at") + WINDOW_WORDS - 1).alias("words"),
+    found = _all_windows(keyed, _search_for(item_windows)).join(item_windows.drop("end"), ["form", "hash"])
+    passages = found.groupBy("key", "item_id", "form", (F.col("at") - F.col("item_at")).alias("shift")).agg(
+        _words_in_line(F.collect_set(F.struct("at", "end"))).alias("words"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("changes"),
     )
     consistent = F.size("changes") == F.size(F.array_distinct("changes.item_slots"))

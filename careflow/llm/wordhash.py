@@ -85,6 +85,14 @@ def span_hashes(raw: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndar
     return mix((sums[last] - sums[first]) * _power_table(_BASE_INVERSE, size)[first])
 
 
+def run_hashes(words: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """A hash of every run of words; runs may overlap and have any length."""
+    size = len(words) + 1
+    sums = np.zeros(size, dtype=np.uint64)
+    np.cumsum(words * _power_table(_BASE, size)[: size - 1], out=sums[1:])
+    return mix((sums[last] - sums[first]) * _power_table(_BASE_INVERSE, size)[first])
+
+
 def shingles(words: np.ndarray, row_starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``width`` words and the first one of each row.
 

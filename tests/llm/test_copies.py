@@ -22,13 +22,29 @@ def test_copies_with_other_values_are_found(spark):
     docs = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, words int")
     benchmark = spark.createDataFrame([(1, ITEM, 0), (1, ITEM, 0), (2, "why is the sky so blue", 0), (3, None, 0), (4, "", 0)], "item_id long, text string, at int")
     found = {r.doc_id: r["items"] for r in contaminated_documents(docs, benchmark).collect()}
-    assert found == {1: "1", 2: "1", 4: "1", 8: "2", None: "1"}
+    assert found == {1: "1", 2: "1", 4: "1", 8: "2", 9: "2", None: "1"}
     left = drop_contaminated(docs, benchmark)
     assert left.columns == docs.columns
-    assert sorted(str(r.doc_id) for r in left.collect()) == ["1", "3", "5", "6", "7", "9"]
+    assert sorted(str(r.doc_id) for r in left.collect()) == ["1", "3", "5", "6", "7"]
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(rows) and contaminated_documents(docs.limit(0), benchmark).count() == 0
 
 
+def copies(spark, items, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = contaminated_documents(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    return {r.doc_id: r["items"] for r in found}
+
+
+def test_short_items_and_items_full_of_numbers(spark):
+    items = [
+        "Add 12, 15, 18, 21, 24, 27 and 30 and then halve the result.", "Who wrote the novel War and Peace?", "Sort these: 9 4 7 1 8 3 2 6 5 0 11 14 12 13",
+        "Halve the sum of 2, 4, 6, 8, 10, 12, 14, 16, 18 and 20.", "Define entropy.",
+    ]
+    texts = [f"Some text. {t} More text." for t in items]
+    texts += ["We add 1, 2, 3. " + items[0].replace("1", "4"), "Who wrote the novel?", "Sort these: 1 2 3 4 5 6 7 8 9 10 11 12 13 14", "define entropy"]
+    assert copies(spark, items, texts) == {0: "0", 1: "1", 2: "2", 3: "3", 5: "0", 8: "4"}
+
+
 def test_likeness_is_near_the_shared_share(spark):
     rng = random.Random(8)
     words = [f"w{k}" for k in range(900)]
