@@ -112,7 +112,7 @@ def _windows(texts: pa.Array, search: tuple[np.ndarray, list[int]] | None) -> It
         sizes = np.diff(starts)
         found = []
         # Text in capitals or lower case shows no names, so items are also searched for with their names as plain words.
-        readings = [(INNER_NAMES, inner)] + ([(INNER_NAMES, np.zeros_like(inner))] if search is None else [])
+        readings = [(INNER_NAMES, inner), (ALL_NAMES, anywhere)] + ([(INNER_NAMES, np.zeros_like(inner))] if search is None else [])
         for form, name in readings:
             canonical = np.where(values > 0, values, np.where(name, NAME, words))
             slot = (values > 0) | name

@@ -35,6 +35,13 @@ def copies(spark, items, texts):
     return {r.doc_id: r["items"] for r in found}
 
 
+def test_names_that_open_short_sentences(spark):
+    items = ["Tom has 5 apples. Tom gives 2 to Anna. How many apples does Tom have?", "Tom has 5 apples. He eats 2. Then Anna takes 1. How many are left?"]
+    other = [t.replace("Tom", "Ben").replace("5", "7").replace("2", "3").replace("Anna", "Lisa") for t in items]
+    mixed = other[0].replace("Ben", "Max", 1)  # one name became two
+    assert copies(spark, items, [f"Some text. {t} More text." for t in [*other, mixed]]) == {0: "0", 1: "1"}
+
+
 def test_short_items_and_items_full_of_numbers(spark):
     items = [
         "Add 12, 15, 18, 21, 24, 27 and 30 and then halve the result.", "Who wrote the novel War and Peace?", "Sort these: 9 4 7 1 8 3 2 6 5 0 11 14 12 13",
