@@ -8,14 +8,17 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from heapq import heapify, heappop, heappush
 
 #: Elements whose content is never text to read.
 HIDDEN = frozenset("head script style noscript template svg math iframe object canvas video audio select textarea button".split())
 #: Elements that are never part of the article.
-ASIDE = frozenset("nav header footer aside form menu dialog".split())
-#: Words in a class, id or role that mark menus, adverts, notices, comments and the like.
+ASIDE = frozenset("nav header footer aside menu dialog".split())
+#: Words in a class, id or role that mark menus, adverts, notices, comments and the like. Forms are marked as well.
+#: A mark counts only if the element doesn't hold the page's content (see ``article_blocks``).
 ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
     "copyright disclaimer disqus footer form gdpr header login masthead menu modal nav navbar navigation newsletter notice notices notification pager "
@@ -55,17 +58,24 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _WORD = re.compile("[a-z]+")
+#: Names of an element's parts, as in "has-sidebar".
+_PARTS = re.compile(r"\b(?:has|with|without|no)[-_][\w-]*")
+_HEADING = re.compile("h[1-6]")
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Node:
-    """An element and what holds for everything in it: hidden, outside the article's text, inside an article."""
+    """An element and what holds for everything in it: hidden, outside the article's text, the innermost marked
+    element and the innermost article element around it. Both can be the element itself."""
 
     tag: str
     label: str
     hidden: bool = False
     aside: bool = False
-    article: bool = False
+    marked: Node | None = None
+    article: Node | None = None
+    parent: Node | None = None
+    comments: bool = False
     children: list[Node] = field(default_factory=list)
     #: The element's place among the different children on each level, once the tree is outlined.
     place: tuple[int, ...] = ()
@@ -73,17 +83,24 @@ class Node:
 
 def _element(tag: str, attributes: str, parent: Node) -> Node:
     named = {k.lower(): v.strip("\"'").lower() for k, v in _ATTRIBUTE.findall(attributes)} if attributes else {}
-    words = {w for name in named.values() for w in _WORD.findall(name)}
+    if _HEADING.fullmatch(tag):  # its id is made from its text
+        named.pop("id", None)
+    words = {w for name in named.values() for w in _WORD.findall(_PARTS.sub("", name))}
     if tag == "article":
         words &= COMMENT_WORDS
-    elif tag in ("html", "body", "main"):  # these can name their parts, as in "has-sidebar"
+    elif tag in ("html", "body", "main"):
         words = set()
     elif parent.article:
         words.discard("header")
-    aside = tag in ASIDE and not (tag == "header" and parent.article) or not ASIDE_WORDS.isdisjoint(words)
+    aside = tag in ASIDE and not (tag == "header" and parent.article)
     # Numbers in class names tell elements of one page apart, not templates.
     label = ".".join([tag, *_WORD.findall(named.get("class", ""))])
-    return Node(tag, label, parent.hidden or tag in HIDDEN, parent.aside or aside, parent.article or tag == "article")
+    node = Node(tag, label, parent.hidden or tag in HIDDEN, parent.aside or aside, parent.marked, parent.article, parent)
+    if tag == "form" or not ASIDE_WORDS.isdisjoint(words):
+        node.marked, node.comments = node, not COMMENT_WORDS.isdisjoint(words)
+    if tag == "article":
+        node.article = node
+    return node
 
 
 def parse(source: str) -> tuple[Node, list[tuple[str, Node]]]:
@@ -150,8 +167,47 @@ def parse(source: str) -> tuple[Node, list[tuple[str, Node]]]:
     return root, blocks
 
 
+def _content_holders(blocks: list[tuple[str, Node]]) -> set[Node]:
+    """Marked elements that hold the page's content: around its only article, or with more text than all unmarked ones.
+
+    Comments can be longer than the article, so only the first rule holds for them.
+    """
+    holders: set[Node] = set()
+    articles = {node.article for _, node in blocks if node.article and node.article.marked is not node.article}
+    if len(articles) == 1:
+        around = articles.pop().marked
+        while around:
+            holders.add(around)
+            around = around.parent.marked
+    sizes: Counter[Node | None] = Counter()
+    for text, node in blocks:
+        sizes[_mark(node, holders)] += len(text)
+    largest = [(-size, k, mark) for k, (mark, size) in enumerate(sizes.items()) if mark and not mark.comments]
+    heapify(largest)
+    while largest and -largest[0][0] > sizes[None]:
+        size, k, mark = heappop(largest)
+        if -size != sizes[mark] or mark in holders:
+            continue  # it has grown since
+        holders.add(mark)
+        outer = _mark(mark, holders)
+        sizes[outer] -= size
+        if outer and not outer.comments:
+            heappush(largest, (-sizes[outer], len(blocks) + len(holders), outer))
+    return holders
+
+
+def _mark(node: Node, holders: set[Node]) -> Node | None:
+    """The innermost marked element around a node that holds no content of the page."""
+    mark = node.marked
+    while mark in holders:
+        mark = mark.parent.marked
+    return mark
+
+
 def article_blocks(blocks: list[tuple[str, Node]]) -> Iterator[tuple[str, Node]]:
     """The blocks that belong to the article: those in article elements, if there are any with text."""
-    kept = [(text, node) for text, node in blocks if not node.aside]
+    free = [(text, node) for text, node in blocks if not node.aside]
+    holders = _content_holders(free)
+    kept = [(text, node) for text, node in free if _mark(node, holders) is None]
     inside = [(text, node) for text, node in kept if node.article]
     yield from inside or kept

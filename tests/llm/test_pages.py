@@ -49,6 +49,15 @@ def test_articles_without_their_surroundings():
     assert text_of("<p>no article<p>element") == ["no article", "element"]
 
 
+def test_marked_elements_that_hold_the_content():
+    side = "<div class=sidebar>Menu and more</div><ul class=comments><li class=comment>A comment that is longer than all of the text of the page</ul>"
+    body = '<h2 id="related-work">Related work</h2><p id=x>The text of this page.</p>'
+    wanted = ["Related work", "The text of this page."]
+    for around in ("<div class='content has-sidebar'>{}</div>", "<form action=x>{}</form>", "<form><div class=search-page>{}</div></form>"):
+        assert text_of(f"<p>Site</p>{around.format(body + side)}") == ["Site", *wanted]
+        assert text_of(around.format(f"<article>{body}</article>{side}") + "<p>Words outside the article. " * 9) == wanted
+
+
 def test_broken_pages():
     assert text_of("") == [] and text_of("<") == ["<"] and text_of("a < b <p") == ["a < b <p"]
     assert text_of("<div>" * 3000 + "deep" + "</div>" * 5000) == ["deep"]
