@@ -2,8 +2,8 @@
 
 Pages of a host mostly come from a few templates. Their element trees are aligned by
 simple tree matching and merged into one tree for each host, its wrapper. Every block
-of a page then has a slot in the wrapper. Text that a slot holds on nearly every page is
-part of the template; text that varies is content. Menus, adverts, forms and the like
+of a page then has a slot in the wrapper. Text that a slot holds on nearly every page
+that has the slot is part of the template; text that varies is content. Menus, adverts, forms and the like
 vary as well, so they are told by their elements and class names (see ``html_tree``).
 """
 
@@ -24,13 +24,14 @@ from careflow.llm.html_tree import INLINE, Node, article_blocks, parse
 from careflow.llm.reputation import host_of
 from careflow.session import scratch_dir
 
-#: Text is part of the template if this share of a host's different pages has it in the same slot,
+#: Text is part of the template if this share of the different pages that have its slot have it there.
 CONSTANT_SHARE = 0.9
-#: and the host has at least this many different pages.
-LEAST_PAGES = 10
+#: Fewer pages with the slot can also be near copies, so their common text stays if it is most of a page's text.
+SURE_PAGES = 10
 #: A host's trees are first merged in this many parts.
 PARTS = 32
 TREES = pa.schema({"host": pa.string(), "tree": pa.string()})
+KEYS = pa.schema({"host": pa.string(), "page": pa.int64(), "slot": pa.int64(), "key": pa.int64()})
 
 #: An outline: label and the outlines of different children in a row.
 Outline = tuple[str, tuple]
@@ -122,16 +123,36 @@ def _read(tree: str) -> Outline:
     return frozen(json.loads(tree))
 
 
-def _block_keys(source: str, tree: str) -> list[tuple[str, int]]:
-    """The article's blocks on a page, each with a hash of its slot in the wrapper and its text.
+def _hash(name: str) -> int:
+    return int.from_bytes(blake2b(name.encode(), digest_size=8).digest(), "little", signed=True)
 
-    A slot is the wrapper's node around the block and the block's label. Equal siblings share
+
+def _labels(node: Node) -> str:
+    """The element's label, after those of the elements up to its block if it flows within a line."""
+    labels = [node.label]
+    while node.tag in INLINE:
+        node = node.parent
+        labels.append(node.label)
+    return " ".join(reversed(labels))
+
+
+def _block_keys(source: str, tree: str) -> list[tuple[str, int, int]]:
+    """The article's blocks on a page, each with a hash of its slot in the wrapper, and one of slot and text.
+
+    A slot is the wrapper's node around the block and the block's labels. Equal siblings share
     one, because elements that only some pages have shift the others.
     """
     root, blocks = parse(source)
     found = slots(outline(root), _read(tree))
-    named = ((text, f"{found.get(node.place[:-1], '')} {node.label} {text}".encode()) for text, node in article_blocks(blocks))
-    return [(text, int.from_bytes(blake2b(name, digest_size=8).digest(), "little", signed=True)) for text, name in named]
+    named = [(text, f"{found.get(node.place[:-1], '')} {_labels(node)}") for text, node in article_blocks(blocks)]
+    return [(text, _hash(slot), _hash(f"{slot} {text}")) for text, slot in named]
+
+
+def _without_template(source: str, tree: str, constant: list[int], unsure: list[int]) -> list[str]:
+    """The article's blocks that are not part of the template."""
+    kept = [(text, key) for text, _, key in _block_keys(source, tree) if key not in constant]
+    rest = [text for text, key in kept if key not in unsure]
+    return rest if 2 * sum(map(len, rest)) > sum(len(text) for text, _ in kept) else [text for text, _ in kept]
 
 
 def _merge_trees(host: str, trees: Iterable[Outline]) -> dict[str, str]:
@@ -156,18 +177,20 @@ def _page_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for host, page, source, tree in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            rows += [{"host": host, "page": page, "key": key} for key in {key for _, key in _block_keys(source, tree)}]
-        yield pa.RecordBatch.from_pylist(rows, pa.schema({"host": pa.string(), "page": pa.int64(), "key": pa.int64()}))
+            # A slot itself counts as a key, for the number of pages that have it.
+            keys = {(slot, key) for _, slot, own in _block_keys(source, tree) for key in (slot, own)}
+            rows += [{"host": host, "page": page, "slot": slot, "key": key} for slot, key in keys]
+        yield pa.RecordBatch.from_pylist(rows, KEYS)
 
 
 def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
-        for source, tree, constant in zip(*(batch.column(c).to_pylist() for c in ("html", "tree", "constant")), strict=True):
+        for source, tree, *keys in zip(*(batch.column(c).to_pylist() for c in ("html", "tree", "constant", "unsure")), strict=True):
             if tree is None:
                 kept = [text for text, _ in article_blocks(parse(source)[1])]
             else:
-                kept = [text for text, key in _block_keys(source, tree) if key not in constant]
+                kept = _without_template(source, tree, *keys)
             texts.append("\n\n".join(kept))
         kept = [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())]
         yield pa.RecordBatch.from_arrays(kept, ["page_id", "url", "text"])
@@ -181,9 +204,10 @@ def _written(spark: SparkSession, rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def induce_wrappers(spark: SparkSession, pages: DataFrame) -> DataFrame:
-    """Return host, tree and constant for each host of ``pages`` (host, html) whose template has text in the article.
+    """Return host, tree, constant and unsure for each host of ``pages`` (host, html) whose template has text in the article.
 
-    ``tree`` is the merged element tree; ``constant`` are hashes of a slot and its text.
+    ``tree`` is the merged element tree; ``constant`` are hashes of a slot and its text, ``unsure``
+    those that few pages show.
     """
     parts = pages.select("host", "html").mapInArrow(_page_trees, "host string, tree string").distinct()
     for key in (["host", F.pmod(F.xxhash64("tree"), F.lit(PARTS))], ["host"]):
@@ -191,11 +215,13 @@ def induce_wrappers(spark: SparkSession, pages: DataFrame) -> DataFrame:
     trees = _written(spark, parts, "page-trees")
     # Equal pages count once: many copies of a page do not make its text a template.
     keyed = pages.select("host", F.xxhash64("html").alias("page"), "html")
-    blocks = keyed.join(trees, "host").select("host", "page", "html", "tree").mapInArrow(_page_keys, "host string, page long, key long")
-    different = keyed.groupBy("host").agg(F.count_distinct("page").alias("pages"))
-    repeated = blocks.distinct().groupBy("host", "key").count().join(different, "host")
-    constant = repeated.filter((F.col("pages") >= LEAST_PAGES) & (F.col("count") >= CONSTANT_SHARE * F.col("pages")))
-    return _written(spark, constant.groupBy("host").agg(F.collect_list("key").alias("constant")).join(trees, "host"), "wrappers")
+    blocks = keyed.join(trees, "host").select("host", "page", "html", "tree").mapInArrow(_page_keys, "host string, page long, slot long, key long")
+    repeated = _written(spark, blocks.distinct().groupBy("host", "slot", "key").count().filter("count > 1"), "page-texts")
+    having = repeated.filter("key = slot").select("host", "slot", F.col("count").alias("pages"))
+    constant = repeated.filter("key != slot").join(having, ["host", "slot"]).filter(F.col("count") >= CONSTANT_SHARE * F.col("pages"))
+    keys = lambda sure: F.collect_list(F.when((F.col("pages") >= SURE_PAGES) == sure, F.col("key")))
+    found = constant.groupBy("host").agg(keys(True).alias("constant"), keys(False).alias("unsure"))
+    return _written(spark, found.join(trees, "host"), "wrappers")
 
 
 def extract_articles(spark: SparkSession, pages: DataFrame) -> DataFrame:
@@ -206,6 +232,6 @@ def extract_articles(spark: SparkSession, pages: DataFrame) -> DataFrame:
     ignored. Pages without a host in their url are treated as those of one host.
     """
     located = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), F.coalesce("html", F.lit("")).alias("html"))
-    wrapped = located.join(induce_wrappers(spark, located), "host", "left").select("page_id", "url", "html", "tree", "constant")
+    wrapped = located.join(induce_wrappers(spark, located), "host", "left").select("page_id", "url", "html", "tree", "constant", "unsure")
     schema = StructType([pages.schema["page_id"], pages.schema["url"], StructField("text", StringType())])
     return wrapped.mapInArrow(_contents, schema).withColumn("n_chars", F.char_length("text").cast("long"))

@@ -64,6 +64,19 @@ def test_broken_pages():
     assert text_of("<script>never closed <p>x") == [] and text_of('<a title="open>x') == ['<a title="open>x']
 
 
+def test_templates_of_some_pages_and_of_small_hosts(spark):
+    blog = lambda i: f"<div class=post><h1>Post {i}</h1><p>Long text of post number {i}</p><i>From our blog</i></div>"
+    shop = lambda i: f"<div class=product><h1>Product {i}</h1><p>Long text of product number {i}</p><i>Buy it here</i></div>"
+    rows = [(i, "https://two.kinds/", (blog if i % 2 else shop)(i)) for i in range(24)]
+    rows += [(30 + i, "https://small.host/", blog(i)) for i in range(2)]
+    rows += [(40 + i, "https://near.copies/", blog(7) + f"<b>{i}</b>") for i in range(2)]
+    texts = {r.page_id: r.text for r in extract_articles(spark, spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert texts[1] == "Post 1\n\nLong text of post number 1" and texts[2] == "Product 2\n\nLong text of product number 2"
+    assert texts[30] == "Post 0\n\nLong text of post number 0"
+    # Two pages with nearly the same text are copies, not a template.
+    assert texts[40] == "Post 7\n\nLong text of post number 7\n\nFrom our blog\n\n0"
+
+
 def test_text_of_the_template_goes(spark):
     item = lambda i: "".join(f"<ul><li>point {k} of {i}</ul>" for k in range(i % 3))
     page = lambda i: f"<div class=top>Our site</div><div><h1>Title {i}</h1><p>Read this first<p>Body {i}{item(i)}<p>All rights</div>"
