@@ -10,24 +10,51 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from careflow.llm.byte_net import WINDOW, ByteNet, train, windows
+from careflow.llm.byte_net import WINDOW, ByteNet, fold_case, train, windows
 from careflow.llm.wordhash import text_blocks
 
 #: The network learns from at most this many text windows of each language.
 SAMPLE_WINDOWS = 1000
 #: The language of a text without letters.
 UNDETERMINED = "und"
-#: A text is in no known language if its best one lies less than this share of the way from chance to certainty.
-LEAST_MARGIN = 0.05
+#: The class of texts in none of the known languages; no language code has a blank.
+OTHER = "no known language"
+#: A text is in no known language if that class has at least this probability. Mixed and noisy texts stay below.
+SURELY_OTHER = 0.5
 
 
-def learn_languages(labelled: DataFrame, sample_windows: int = SAMPLE_WINDOWS) -> ByteNet:
+def _strange_windows(seen: np.ndarray) -> np.ndarray:
+    """Windows in no language: the given ones with the letters of each in another order, or replaced by others.
+
+    Blanks, digits and marks stay, so that only the letters tell them from the given ones.
+    """
+    rng = np.random.default_rng(2)
+    strange = seen.copy()
+    for k, window in enumerate(strange):
+        letters = np.flatnonzero((window >= 128) | (window >= ord("a")) & (window <= ord("z")))
+        if k % 3 == 2:  # other scripts are bytes from 128 on
+            window[letters] = rng.integers(128, 256, 256, dtype=np.uint8)[window[letters]]
+        elif k % 3:
+            window[letters] = rng.permutation(window[letters])
+        else:  # each letter always becomes the same other one, as words of a language repeat
+            window[letters] = np.concatenate([np.arange(97), 97 + rng.permutation(26), np.arange(123, 256)])[window[letters]]
+    return strange
+
+
+def _noisy_windows(seen: np.ndarray) -> np.ndarray:
+    """The given windows with up to two fifths of their bytes replaced at random; they are still in their language."""
+    rng = np.random.default_rng(3)
+    hit = (rng.random(seen.shape) < rng.uniform(0, 0.4, (len(seen), 1))) & (seen > 0)
+    return np.where(hit, rng.integers(32, 127, seen.shape, dtype=np.uint8), seen)
+
+
+def learn_languages(labelled: DataFrame, sample_windows: int = SAMPLE_WINDOWS, other: bool = False) -> ByteNet:
     """Train a network on ``labelled`` (text, lang).
 
     Every text offers one window from a place that depends only on the text, so
     copies count once. At most ``sample_windows`` of a language are used. Rows
     without a language or a letter teach nothing. With no rows left, the network
-    knows no language.
+    knows no language. With ``other``, it also learns the class ``OTHER``.
     """
     counts = dict(map(tuple, labelled.filter("lang is not null").groupBy("lang").count().collect()))
     if not counts:
@@ -48,7 +75,13 @@ def learn_languages(labelled: DataFrame, sample_windows: int = SAMPLE_WINDOWS) -
     encoded = [part.encode()[:WINDOW] for _, part in rows]
     offsets = np.concatenate([[0], np.cumsum([len(e) for e in encoded])]).astype(np.int64)
     seen, _, _ = windows(np.frombuffer(b"".join(encoded), np.uint8), offsets)
-    return train(seen, np.array([labels.index(lang) for lang, _ in rows], dtype=np.int64), labels)
+    classes = np.array([labels.index(lang) for lang, _ in rows], dtype=np.int64)
+    if other and labels:
+        strange = np.full(len(seen), len(labels))
+        seen = np.concatenate([seen, fold_case(_noisy_windows(seen).ravel()).reshape(seen.shape), _strange_windows(seen)])
+        classes = np.concatenate([classes, classes, strange])
+        labels = [*labels, OTHER]
+    return train(seen, classes, labels)
 
 
 def _predict(net: ByteNet, kept: list[str]):
@@ -91,19 +124,18 @@ def identify_languages(docs: DataFrame, net: ByteNet, keep: list[str]) -> DataFr
     return given.mapInArrow(_predict(net, keep), schema)
 
 
-def keep_known_languages(docs: DataFrame, least_margin: float = LEAST_MARGIN) -> DataFrame:
+def keep_known_languages(docs: DataFrame, surely_other: float = SURELY_OTHER) -> DataFrame:
     """The rows of ``docs`` whose text is in a language that its labels (column lang) teach.
 
-    Dropped are texts without a letter and those that fit all languages alike. Mixed
+    Dropped are texts without a letter and those in other languages or none. Mixed
     and noisy texts stay. If no row has a language, all texts with a letter stay.
     """
-    net = learn_languages(docs)
+    net = learn_languages(docs, other=True)
     if not net.labels:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    chance = 1 / len(net.labels)
-    least_score = chance + least_margin * (1 - chance) - 1e-6  # of one language alone, all texts stay
     found = identify_languages(docs.withColumnsRenamed({"lang_pred": "__lang_pred", "score": "__score"}), net, [
         {"lang_pred": "__lang_pred", "score": "__score"}.get(c, c) for c in docs.columns
     ])
-    kept = found.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score)).drop("lang_pred", "score")
+    strange = (F.col("lang_pred") == OTHER) & (F.col("score") >= surely_other)
+    kept = found.filter((F.col("lang_pred") != UNDETERMINED) & ~strange).drop("lang_pred", "score")
     return kept.toDF(*docs.columns)

@@ -8,7 +8,7 @@ import pytest
 from careflow.llm.byte_net import WINDOW, windows
 from careflow.llm.language import identify_languages, keep_known_languages, learn_languages
 
-SYLLABLES = {"xa": ["ka", "lo", "mi", "té"], "xb": ["str", "ung", "öl", "wer"]}
+SYLLABLES = {"xa": ["ka", "lo", "mi", "té"], "xb": ["str", "ung", "öl", "wer"], "untaught": ["qua", "jev", "pyx", "dho"]}
 
 
 def made_up(lang, words, rng):
@@ -38,6 +38,17 @@ def test_only_texts_without_a_language_go(spark, labelled):
     assert {r.doc_id for r in kept.collect()} >= set(range(120)) and kept.filter("doc_id in (901, 902)").count() == 0
 
 
+def test_texts_in_other_languages_go(spark, labelled):
+    rng = random.Random(5)
+    half = lambda: made_up("xa", 30, rng) + " " + made_up("xb", 30, rng)
+    rows = [(1000 + k, made_up("untaught", 60, rng), None) for k in range(20)] + [(2000 + k, half(), None) for k in range(20)]
+    noisy = lambda text: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz #%&*1234") if rng.random() < 0.15 else c for c in text)
+    rows += [(3000 + k, noisy(made_up("xa", 60, rng)), None) for k in range(20)]
+    rows += [(1020, "Это текст на языке, которого здесь никто не знает, и он довольно длинный.", None)]
+    kept = {r.doc_id for r in keep_known_languages(labelled.union(spark.createDataFrame(rows, labelled.schema))).collect()}
+    assert kept >= {*range(120), *range(2000, 2020), *range(3000, 3020)} and not kept & set(range(1000, 1021))
+
+
 def test_without_labels_or_rows(spark, labelled):
     none = labelled.limit(0)
     net = learn_languages(none)
