@@ -3,8 +3,8 @@
 Known forms are passwords and keys in assignments, cloud access keys and long hex
 strings. Besides them, every long run of letters and digits takes a battery of
 randomness tests in the encoding it seems to have: chi-squared for an even use of the
-alphabet, a runs test and a serial-correlation test. Ordinary words, paths and names fail
-them. Which p-value counts as a failure is set for each length class, over all
+alphabet, a runs test and a serial-correlation test. Runs without a digit also take a test for
+letters as frequent as in words. Ordinary words, paths and names fail them. Which p-value counts as a failure is set for each length class, over all
 candidates of the corpus, so that few random strings are taken for ordinary ones
 (Benjamini-Hochberg). A candidate that does not fail is a secret.
 
@@ -23,7 +23,7 @@ KEYWORDS = "password|passwd|secret|token|api_?key"
 ASSIGN = rf"""(?i)({KEYWORDS})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = "AKIA[A-Z0-9]{14,}"
 HEX = "[0-9a-f]{16,}"
-#: What takes the randomness tests: 20 characters or more, with digits and letters.
+#: What takes the randomness tests: 20 characters or more, with letters.
 RUN = "[A-Za-z0-9+/_-]{20,}"
 LEAST_ASSIGNED = 12
 #: At most this share of the candidates called ordinary is expected to be random.
@@ -37,6 +37,9 @@ DIGITS, UPPER, LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijkl
 ENCODINGS = (
     ("^[0-9a-f]+$", DIGITS + "abcdef"),
     ("^[0-9A-F]+$", DIGITS + "ABCDEF"),
+    ("^[A-Z]+$", UPPER),
+    ("^[a-z]+$", LOWER),
+    ("^[A-Za-z]+$", UPPER + LOWER),
     ("^[A-Z2-7]+$", UPPER + "234567"),
     ("^[A-Z0-9]+$", DIGITS + UPPER),
     ("^[a-z0-9]+$", DIGITS + LOWER),
@@ -44,6 +47,8 @@ ENCODINGS = (
     ("^[A-Za-z0-9_-]+$", UPPER + LOWER + DIGITS + "-_"),
     ("", UPPER + LOWER + DIGITS + "+/-_"),
 )
+#: How frequent each letter from a to z is in Western European languages, in even steps of the logarithm.
+FREQUENT = "84679456823768753787744133"
 BLOCK = 256
 
 
@@ -165,10 +170,22 @@ def _tests(run: Column, alphabet: Column) -> Column:
     return F.least(3 * F.least(even, 2 * _tail(let(codes, ordered))), F.lit(1.0))
 
 
+def _wordlike(run: Column) -> Column:
+    """Chance that evenly drawn letters are as frequent ones as those of the run."""
+    steps = [int(c) for c in FREQUENT]
+    mean = sum(steps) / len(steps)
+    deviation = (sum(s * s for s in steps) / len(steps) - mean * mean) ** 0.5
+    letters = F.regexp_replace(F.lower(run), "[^a-z]", "")
+    total = F.aggregate(F.split(F.translate(letters, LOWER, FREQUENT), ""), F.lit(0), lambda a, c: a + F.ascii(c) - ord("0"))
+    n = F.char_length(letters)
+    return _tail(F.greatest((total - n * mean) / (F.sqrt(n) * deviation), F.lit(0.0)))
+
+
 def _surprise(run: Column) -> Column:
     """How far a run is from random: -10 log10 of the p-value, in whole steps from 0 to 300."""
     alphabet = F.coalesce(*(F.when(run.rlike(p), F.lit(a)) if p else F.lit(a) for p, a in ENCODINGS))
-    p_value = let(alphabet, lambda a: _tests(run, a))
+    worded = F.when(~run.rlike("[0-9]"), 2 * _wordlike(run))
+    p_value = let(F.least(let(alphabet, lambda a: _tests(run, a)), worded), lambda p: p)
     return F.least(F.floor(-10 * F.log10(F.greatest(p_value, F.lit(1e-30)))), F.lit(300)).cast("int")
 
 
@@ -176,8 +193,8 @@ def _length_class(run: Column) -> Column:
     return F.coalesce(*(F.when(F.char_length(run) >= n, n) for n in reversed(LENGTHS)))
 
 
-def _is_mixed(run: Column) -> Column:
-    return run.rlike("[0-9]") & run.rlike("[A-Za-z]")
+def _has_letters(run: Column) -> Column:
+    return run.rlike("[A-Za-z]")
 
 
 def ordinary_from(docs: DataFrame) -> dict[int, int]:
@@ -187,7 +204,7 @@ def ordinary_from(docs: DataFrame) -> dict[int, int]:
     whole steps first, so a few hundred counts decide it at any corpus size.
     """
     runs = docs.filter(F.col("text").rlike(RUN)).select(F.explode(F.regexp_extract_all("text", F.lit(RUN), F.lit(0))).alias("run"))
-    tested = runs.filter(_is_mixed(F.col("run"))).select(_length_class(F.col("run")).alias("length"), _surprise(F.col("run")).alias("surprise"))
+    tested = runs.filter(_has_letters(F.col("run"))).select(_length_class(F.col("run")).alias("length"), _surprise(F.col("run")).alias("surprise"))
     counts = tested.groupBy("length", "surprise").count()
     by_length = Window.partitionBy("length")
     ranked = counts.withColumns({
@@ -201,7 +218,7 @@ def ordinary_from(docs: DataFrame) -> dict[int, int]:
 def random_strings(ordinary: dict[int, int]) -> Kind:
     """The kind of secret that the randomness tests find, given what ``ordinary_from`` returned."""
     limit = lambda run: F.coalesce(*(F.when(_length_class(run) == n, s) for n, s in ordinary.items()), F.lit(301))
-    return Kind("random", RUN, 0, lambda run: F.when(_is_mixed(run), _surprise(run) < limit(run)).otherwise(False))
+    return Kind("random", RUN, 0, lambda run: F.when(_has_letters(run), _surprise(run) < limit(run)).otherwise(False))
 
 
 def find_secrets(docs: DataFrame, keep: list[str]) -> DataFrame:
