@@ -18,6 +18,18 @@ from careflow.session import checkpoint_root
 #: A host is blocked if its share of bad pages is above MOST_BAD with about 95 % certainty.
 MOST_BAD, CERTAINTY = 0.5, 1.645
 LEVELS = ("suffix", "domain", "host")
+#: Public suffixes of two labels, by their last one: the usual ones of the Public Suffix List (publicsuffix.org).
+SECOND_LABELS = {
+    "ar": "com edu gob gov int mil net org", "au": "asn com edu gov id net org", "bd": "ac com edu gov net org", "br": "art blog com edu eco gov ind jus net org",
+    "cn": "ac com edu gov net org", "co": "com edu gov net org", "cy": "ac com gov net org", "eg": "com edu gov net org", "gr": "com edu gov net org",
+    "hk": "com edu gov idv net org", "hu": "co info org", "id": "ac co go or sch web", "il": "ac co gov muni net org", "in": "ac co edu firm gen gov ind net nic org res",
+    "jp": "ac ad co ed go gr lg ne or", "ke": "ac co go ne or", "kr": "ac co go ne or pe re", "mx": "com edu gob net org", "my": "com edu gov net org",
+    "ng": "com edu gov net org", "nz": "ac co geek gen govt iwi maori net org school", "pe": "com edu gob net org", "ph": "com edu gov net org",
+    "pk": "com edu gov net org", "pl": "com edu gov info net org", "pt": "com edu gov org", "sa": "com edu gov net org", "sg": "com edu gov net org",
+    "th": "ac co go in net or", "tr": "bel com edu gen gov k12 net org web", "tw": "com edu gov idv net org", "ua": "com edu gov in net org",
+    "uk": "ac co gov ltd me net nhs org plc police sch", "uy": "com edu gub net org", "ve": "co com gob net org", "vn": "ac com edu gov net org",
+    "za": "ac co gov net nom org school web",
+}
 
 
 @dataclass(frozen=True)
@@ -54,7 +66,9 @@ def fitting_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
 
 
 def _parents(host: Column) -> dict[str, Column]:
-    return {"suffix": F.substring_index(host, ".", -1), "domain": F.substring_index(host, ".", -2), "host": host}
+    last = lambda labels: F.substring_index(host, ".", -labels)
+    double = last(2).isin([f"{second}.{top}" for top, seconds in SECOND_LABELS.items() for second in seconds.split()])
+    return {"suffix": F.when(double, last(2)).otherwise(last(1)), "domain": F.when(double, last(3)).otherwise(last(2)), "host": host}
 
 
 def host_reputations(hosts: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -28,6 +28,15 @@ def test_rules_come_before_reputation(spark):
     assert got[5:] == [(6, "", "", None, "allow"), (7, "", "", None, "allow")] + [(8, "new.bad.org", "", None, "block")] * 2 + [(9, "bad.org.net", "/", "net/", "block")]
 
 
+def test_domains_under_suffixes_of_two_labels(spark):
+    for suffix in ("org", "co.uk", "com.au"):
+        outcomes = [(f"http://a.spam.{suffix}/", True)] * 80 + [(f"http://good{k}.{suffix}/", False) for k in range(20) for _ in range(20)]
+        pages = [(0, f"http://b.spam.{suffix}/"), (1, f"http://new.{suffix}/")] + [(2 + k, u) for k, (u, _) in enumerate(sorted(set(outcomes)))]
+        found = judge_urls(spark.createDataFrame(pages, "page_id long, url string"), spark.createDataFrame(outcomes, "url string, bad boolean"), [])
+        verdicts = {r.page_id: r.verdict for r in found.collect()}
+        assert (verdicts[0], verdicts[1]) == ("block", "allow"), suffix
+
+
 def test_no_outcomes_allow_everything(spark):
     none = spark.createDataFrame([], "url string, bad boolean")
     found = judge_urls(spark.createDataFrame([(1, "http://a.b/")], "page_id long, url string"), none, []).first()
