@@ -12,9 +12,11 @@ from careflow.llm.decontamination import contaminated_documents
 from careflow.llm.language import identify_languages, learn_languages
 from careflow.llm.near_copies import near_copy_groups
 from careflow.llm.packing import pack_documents
+from careflow.llm.pieces import decode_pieces, encode_pieces
 from careflow.llm.reputation import Rule, judge_urls
 from careflow.llm.secrets import find_secrets, spans_text
 from careflow.llm.token_files import token_file_digest, write_token_files
+from careflow.llm.whitening import whitened_components
 from careflow.llm.wrappers import extract_articles
 from careflow.session import scratch_dir
 
@@ -93,3 +95,19 @@ def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, also with other numbers, names and units."""
     return contaminated_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document into pieces and decode it again; ids and text come back as SHA-256 digests."""
+    read = decode_pieces(encode_pieces(read_table(spark, tables_dir, "documents")))
+    return read.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding along the four strongest components, each with unit variance."""
+    return whitened_components(spark, read_table(spark, tables_dir, "embeddings"))

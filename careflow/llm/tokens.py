@@ -1,15 +1,15 @@
 """Token ids of whole texts, with each distinct word encoded only once per worker.
 
-The tokenizer here never joins characters across white space, so the ids of a
-text are those of its white-space separated words in order. A Python worker keeps
-the ids of words it has seen, which makes long runs of text mostly lookups.
+A tokenizer that never joins characters across a word boundary gives a text the
+ids of its words in order. A Python worker keeps the ids of words it has seen,
+which makes long runs of text mostly lookups.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -18,65 +18,132 @@ import numpy as np
 END_ID = 2
 #: A worker forgets its words when it knows more than this many.
 KNOWN_WORDS = 600_000
+#: New words are given to the tokenizer in groups of this many, with this token between them.
+GROUP_WORDS, SEPARATOR = 100, "|"
 #: Python splits words at these characters, the tokenizer does not.
 _NOT_BLANK = re.compile("[\x1c-\x1f]")
+#: Other letters may become a letter and a mark when the tokenizer normalises them.
+_LETTERS_AND_MARKS = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]*)")
 
+Lists = tuple[np.ndarray, np.ndarray]  # values of all lists, and where each list starts (one more entry)
 
-def default_tokenizer() -> str:
-    """The tokenizer file used unless a job is given another path."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
+def lists(rows: Sequence[Sequence[int]]) -> Lists:
+    """Lists of numbers as one flat array."""
+    starts = np.concatenate([[0], np.cumsum([len(row) for row in rows])]).astype(np.int64)
+    return np.fromiter((x for row in rows for x in row), np.int32, starts[-1]), starts
 
-class WordEncoder:
-    """Encodes texts with a white-space separating tokenizer file."""
 
-    def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
+def take(source: Lists, rows: np.ndarray) -> Lists:
+    """The lists of ``source`` at ``rows``, in that order."""
+    values, starts = source
+    sizes = starts[rows + 1] - starts[rows]
+    to = np.concatenate([[0], np.cumsum(sizes)])
+    return values[np.arange(to[-1]) + np.repeat(starts[rows] - to[:-1], sizes)], to
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_file(path)
+
+class Places(dict[str, int]):
+    """Numbers words in the order in which they are first asked for."""
+
+    def __missing__(self, word: str) -> int:
+        place = self[word] = len(self)
+        return place
+
+
+class TextEncoder:
+    """Encodes texts word by word: ``split`` cuts a text into words, ``learn`` encodes words not seen before."""
+
+    def __init__(
+        self, split: Callable[[str], list[str]], learn: Callable[[list[str]], Lists], begin: Sequence[int], end: Sequence[int]
+    ) -> None:
+        self._split, self._learn, self._begin, self._end = split, learn, list(begin), list(end)
         self._forget()
 
     def _forget(self) -> None:
-        self._index: dict[str, int] = {}
+        self._index = Places()
         self._ids = np.zeros(1 << 16, dtype=np.int32)
         self._starts = np.zeros(1, dtype=np.int64)
 
-    def _learn(self, words: list[str]) -> None:
-        encoded = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        ends = self._starts[-1] + np.cumsum([len(e) for e in encoded])
-        if ends[-1] > len(self._ids):
-            self._ids = np.concatenate([self._ids[: self._starts[-1]], np.zeros(2 * ends[-1], np.int32)])
-        self._ids[self._starts[-1] : ends[-1]] = [i for e in encoded for i in e]
-        self._starts = np.concatenate([self._starts, ends])
+    def _add(self, words: list[str]) -> None:
+        ids, starts = self._learn(words)
+        used = self._starts[-1]
+        if used + len(ids) > len(self._ids):
+            self._ids = np.concatenate([self._ids[:used], np.zeros(2 * (used + len(ids)), np.int32)])
+        self._ids[used : used + len(ids)] = ids
+        self._starts = np.concatenate([self._starts, used + starts[1:]])
 
-    def encode(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids, each text followed by ``END_ID``, and where each text starts (one more entry)."""
+    def encode(self, texts: Sequence[str | None]) -> Lists:
+        """The ids of each text, between the encoder's begin and end ids; a null text is empty."""
         if len(self._index) > KNOWN_WORDS:
             self._forget()
         index, known = self._index, len(self._index)
         at, counts = [], []
         for text in texts:
-            text = text or ""
-            words = [text] if _NOT_BLANK.search(text) else text.split()
-            at += [index.setdefault(word, len(index)) for word in words]
+            words = self._split(text or "")
+            at += map(index.__getitem__, words)
             counts.append(len(words))
         if len(index) > known:
-            self._learn(list(index)[known:])
-        words, word_ends = np.array(at, dtype=np.int64), np.cumsum(counts)
-        first = self._starts[words]
-        sizes = np.diff(self._starts)[words]
-        # Where each word's ids go: after the ids of all words before it and one end id for each text before it.
-        to = np.concatenate([[0], np.cumsum(sizes)])
-        starts = np.concatenate([[0], to[word_ends] + np.arange(1, len(counts) + 1)])
-        ids = np.full(starts[-1], END_ID, dtype=np.int32)
+            self._add(list(index)[known:])
+        inner, to = take((self._ids, self._starts), np.array(at, dtype=np.int64))
+        bounds = to[np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)]
+        before, after = len(self._begin), len(self._end)
+        starts = bounds + np.arange(len(bounds)) * (before + after)
+        ids = np.zeros(starts[-1], dtype=np.int32)
         inside = np.ones(starts[-1], dtype=bool)
-        inside[starts[1:] - 1] = False
-        ids[inside] = self._ids[np.arange(to[-1]) + np.repeat(first - to[:-1], sizes)]
+        for places, marks in ((starts[:-1], self._begin), (starts[1:] - after, self._end)):
+            for k, mark in enumerate(marks):
+                ids[places + k], inside[places + k] = mark, False
+        ids[inside] = inner
         return ids, starts
 
 
+def default_tokenizer() -> str:
+    """The tokenizer file used unless a job is given another path."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def _blank_separated(text: str) -> list[str]:
+    return [text] if _NOT_BLANK.search(text) else text.split()
+
+
+def _parts(word: str) -> tuple[str, str]:
+    """A word as letters in lower case and the marks behind them, if that is sure to change no id; else whole."""
+    found = _LETTERS_AND_MARKS.fullmatch(word)
+    return (found[1].lower(), found[2]) if found else (word, "")
+
+
+class _WordFile:
+    """Encodes words with a tokenizer file that drops white space and case and keeps letters and marks apart."""
+
+    def __init__(self, path: str) -> None:
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self._tokenizer = Tokenizer.from_file(path)
+        ((self._between,),) = self._encode([SEPARATOR])
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, words: list[str]) -> Lists:
+        """The ids of each word."""
+        pairs = [_parts(word) for word in words]
+        parts = dict.fromkeys(part for pair in pairs for part in pair)
+        # One call for many parts costs far less than one for each. Parts that hold a separator go alone.
+        plain = [part for part in parts if SEPARATOR not in part]
+        others = [part for part in parts if SEPARATOR in part]
+        groups = ["".join(f"{part} {SEPARATOR} " for part in plain[k : k + GROUP_WORDS]) for k in range(0, len(plain), GROUP_WORDS)]
+        ids, _ = lists(self._encode(groups))
+        ends = np.flatnonzero(ids == self._between)
+        more, starts = lists(self._encode(others))
+        ids = np.delete(ids, ends)
+        source = np.concatenate([ids, more]), np.concatenate([[0], ends - np.arange(len(ends)), len(ids) + starts[1:]])
+        place = {part: k for k, part in enumerate(plain + others)}
+        found, bounds = take(source, np.fromiter((place[part] for pair in pairs for part in pair), np.int64, 2 * len(pairs)))
+        return found, bounds[::2]
+
+
 @lru_cache(maxsize=1)
-def encoder(path: str) -> WordEncoder:
+def encoder(path: str) -> TextEncoder:
     """This worker's encoder for a tokenizer file."""
-    return WordEncoder(path)
+    return TextEncoder(_blank_separated, _WordFile(path).learn, [], [END_ID])
