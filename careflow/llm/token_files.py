@@ -28,6 +28,8 @@ ORC_OPTIONS = {
 }
 #: Texts are encoded this many at a time.
 SLICE_ROWS = 500
+#: The positions of at most this many files are sent to every task, which then moves no ids.
+BROADCAST_FILES = 100_000
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None) -> None:
@@ -68,6 +70,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     # One row for each file, so this window stays small.
     earlier = Window.orderBy("first", "file").rowsBetween(Window.unboundedPreceding, -1)
     bases = files.select("file", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("base"))
+    if len(rows.inputFiles()) <= BROADCAST_FILES:
+        bases = F.broadcast(bases)
     return rows.join(bases, "file").select("doc_id", (F.col("base") + F.col("offset")).alias("start"), "n_tokens", "ids")
 
 
