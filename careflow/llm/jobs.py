@@ -12,7 +12,7 @@ from careflow.llm.decontamination import contaminated_documents
 from careflow.llm.language import identify_languages, learn_languages
 from careflow.llm.near_copies import near_copy_groups
 from careflow.llm.packing import pack_documents
-from careflow.llm.pieces import decode_pieces, encode_pieces
+from careflow.llm.pieces import encode_pieces
 from careflow.llm.reputation import Rule, judge_urls
 from careflow.llm.secrets import find_secrets, spans_text
 from careflow.llm.token_files import token_file_digest, write_token_files
@@ -99,7 +99,7 @@ def benchmark_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document into pieces and decode it again; ids and text come back as SHA-256 digests."""
-    read = decode_pieces(encode_pieces(read_table(spark, tables_dir, "documents")))
+    read = encode_pieces(read_table(spark, tables_dir, "documents"), decoded=True)
     return read.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),

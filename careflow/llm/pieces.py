@@ -30,7 +30,9 @@ BLANK = "▁"
 #: The rank of a pair that makes no piece.
 NONE = np.iinfo(np.int32).max
 #: Texts are encoded or decoded this many at a time.
-SLICE_ROWS = 500
+SLICE_ROWS = 100
+#: A worker forgets its words when it knows more than this many.
+KNOWN_WORDS = 400_000
 
 _WORD = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 
@@ -235,14 +237,15 @@ def _model(path: str) -> PieceModel:
 def piece_encoder(path: str) -> TextEncoder:
     """This worker's encoder for a model file; it puts the model's begin and end ids around each text."""
     model = _model(path)
-    return TextEncoder(_words, model.learn, [model.begin], [model.end])
+    return TextEncoder(_words, model.learn, [model.begin], [model.end], KNOWN_WORDS)
 
 
-def encode_pieces(docs: DataFrame, model: str | None = None) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: str | None = None, decoded: bool = False) -> DataFrame:
     """Return doc_id and ids (little-endian 32-bit integers) for every row of ``docs`` (doc_id, text).
 
     The ids are those of the sentencepiece library, with the begin and end ids. A
-    null text is empty and has only these two. Repeated rows come back as often as
+    null text is empty and has only these two. With ``decoded``, a column text holds what
+    the ids decode to, which shows what encoding loses. Repeated rows come back as often as
     they are given; other columns are ignored.
     """
     path = model or default_model()
@@ -254,9 +257,12 @@ def encode_pieces(docs: DataFrame, model: str | None = None) -> DataFrame:
                 ids, starts = piece_encoder(path).encode(part.column("text").to_pylist())
                 raw = memoryview(ids.astype("<u4")).cast("B")
                 packed = [raw[4 * a : 4 * b] for a, b in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True)]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(packed, pa.binary())], ["doc_id", "ids"])
+                columns = {"doc_id": part.column("doc_id"), "ids": pa.array(packed, pa.binary())}
+                if decoded:
+                    columns["text"] = pa.array(_model(path).decode(ids, starts), pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary" + ", text string" * decoded)
 
 
 def decode_pieces(encoded: DataFrame, model: str | None = None) -> DataFrame:

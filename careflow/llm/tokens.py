@@ -54,9 +54,14 @@ class TextEncoder:
     """Encodes texts word by word: ``split`` cuts a text into words, ``learn`` encodes words not seen before."""
 
     def __init__(
-        self, split: Callable[[str], list[str]], learn: Callable[[list[str]], Lists], begin: Sequence[int], end: Sequence[int]
+        self,
+        split: Callable[[str], list[str]],
+        learn: Callable[[list[str]], Lists],
+        begin: Sequence[int],
+        end: Sequence[int],
+        known_words: int = KNOWN_WORDS,
     ) -> None:
-        self._split, self._learn, self._begin, self._end = split, learn, list(begin), list(end)
+        self._split, self._learn, self._begin, self._end, self._most = split, learn, list(begin), list(end), known_words
         self._forget()
 
     def _forget(self) -> None:
@@ -74,7 +79,7 @@ class TextEncoder:
 
     def encode(self, texts: Sequence[str | None]) -> Lists:
         """The ids of each text, between the encoder's begin and end ids; a null text is empty."""
-        if len(self._index) > KNOWN_WORDS:
+        if len(self._index) > self._most:
             self._forget()
         index, known = self._index, len(self._index)
         at, counts = [], []

@@ -30,7 +30,8 @@ def made_up_texts(library):
 def test_ids_and_texts_are_those_of_the_library(spark, library):
     texts = ODD + made_up_texts(library)
     docs = spark.createDataFrame([(k // 2, t, 1) for k, t in enumerate(texts)], "doc_id long, text string, ids int")
-    rows = decode_pieces(encode_pieces(docs)).collect()
+    rows = encode_pieces(docs, decoded=True).collect()
+    assert sorted(map(tuple, decode_pieces(encode_pieces(docs)).collect()), key=repr) == sorted(map(tuple, rows), key=repr)
     expected = [library.encode(t or "", add_bos=True, add_eos=True) for t in texts]
     key = lambda row: (row[0], row[1], row[2])
     want = [(k // 2, np.array(ids, "<u4").tobytes(), library.decode(ids)) for k, ids in enumerate(expected)]
