@@ -7,9 +7,13 @@ several reports share are written to shared storage while it is built.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from careflow.config import BROAD_CODE_SET, MeasureConfig
+from careflow.plans import reviews
 from careflow.plans.measure import Measure
 from careflow.session import checkpoint_root, scratch_dir
 from careflow.sources.warehouse import Warehouse, read_table, table_path
@@ -174,11 +178,11 @@ def agency_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_follow_up_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _report("monthly_follow_up_rate")(measure(spark, tables_dir).visit_report)
+    return _report("monthly_follow_up_rate")(measure(spark, tables_dir).reported_visits)
 
 
 def follow_up_rate_by_month_payer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _report("follow_up_rate_by_month_payer")(measure(spark, tables_dir).visit_report)
+    return _report("follow_up_rate_by_month_payer")(measure(spark, tables_dir).reported_visits)
 
 
 def agency_follow_up_rate_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -187,19 +191,19 @@ def agency_follow_up_rate_monthly(spark: SparkSession, tables_dir: str) -> DataF
 
 def follow_up_rate_by_department_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seven-day follow-up rate for each complete report month and index department."""
-    return _report("follow_up_rate_by_department_month")(measure(spark, tables_dir).visit_report)
+    return _report("follow_up_rate_by_department_month")(measure(spark, tables_dir).reported_visits)
 
 
 def follow_up_rate_by_payer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _report("follow_up_rate_by_payer")(measure(spark, tables_dir).visit_report)
+    return _report("follow_up_rate_by_payer")(measure(spark, tables_dir).reported_visits)
 
 
 def follow_up_rate_by_pcp(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _report("follow_up_rate_by_pcp")(measure(spark, tables_dir).visit_report)
+    return _report("follow_up_rate_by_pcp")(measure(spark, tables_dir).reported_visits)
 
 
 def follow_up_rate_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _report("follow_up_rate_by_department")(measure(spark, tables_dir).visit_report)
+    return _report("follow_up_rate_by_department")(measure(spark, tables_dir).reported_visits)
 
 
 def follow_up_rate_by_agency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,11 +211,11 @@ def follow_up_rate_by_agency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def index_visit_age_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _report("index_visit_age_profile")(measure(spark, tables_dir).visit_report)
+    return _report("index_visit_age_profile")(measure(spark, tables_dir).reported_visits)
 
 
 def patient_follow_up_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _report("patient_follow_up_summary")(measure(spark, tables_dir).visit_report)
+    return _report("patient_follow_up_summary")(measure(spark, tables_dir).reported_visits)
 
 
 def days_to_follow_up(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,7 +230,7 @@ def follow_up_gap_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 def follow_up_gap_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = measure(spark, tables_dir)
     days = _report("days_to_follow_up")(m.follow_up_outcomes)
-    return _report("follow_up_gap_percentiles")(m.visit_report, days)
+    return _report("follow_up_gap_percentiles")(m.reported_visits, days)
 
 
 def follow_up_30_day_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -237,7 +241,7 @@ def follow_up_30_day_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def follow_up_cumulative_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = measure(spark, tables_dir)
-    return _report("follow_up_cumulative_curve")(m.visit_report, m.denominator, m.follow_up_pool, m.cfg)
+    return _report("follow_up_cumulative_curve")(m.reported_visits, m.denominator, m.follow_up_pool, m.cfg)
 
 
 def follow_up_by_practice(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -252,7 +256,7 @@ def follow_up_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def measure_funnel_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = measure(spark, tables_dir)
     return _report("measure_funnel_monthly")(
-        m.index_visits, m.excluded_visits, m.denominator, m.visit_report, m.cfg
+        m.index_visits, m.excluded_visits, m.denominator, m.reported_visits, m.cfg
     )
 
 
@@ -427,3 +431,36 @@ def follow_up_outcomes_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     return maintain_outcomes(
         spark, Warehouse.from_dir(spark, tables_dir), sources, scratch_dir(spark, "outcome-stream")
     )
+
+
+# --------------------------------------------------------------------------
+# Reviews of the measure
+
+
+def repeat_failure_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients with two or more reported visits in a row that had no follow-up."""
+    return reviews.repeat_failure_patients(measure(spark, tables_dir).follow_up_outcomes)
+
+
+def follow_up_near_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits without follow-up, with the nearly counting visits that their patients had."""
+    m = measure(spark, tables_dir)
+    return reviews.follow_up_near_misses(m.follow_up_outcomes, m.follow_up_pool, m.wh, m.cfg)
+
+
+def care_team_version_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assignments that the report misses because they hang on an older patient version, per agency."""
+    m = measure(spark, tables_dir)
+    return reviews.care_team_version_losses(m.follow_up_outcomes, m.provider_attribution, m.wh, m.cfg)
+
+
+def agency_rate_vs_expected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each agency's successes beside those expected from its patients' payer classes and ages."""
+    return reviews.agency_rate_vs_expected(measure(spark, tables_dir).written("visit_report"))
+
+
+def rate_revision_history(spark: SparkSession, tables_dir: str, report_dates: Sequence[date] | None = None) -> DataFrame:
+    """Every month's rate as reported on each of ``report_dates``, by default the first of each month from March to July 2026."""
+    m = measure(spark, tables_dir)
+    dates = report_dates or [date(2026, month, 1) for month in range(3, 8)]
+    return reviews.rate_revision_history(m.index_visits, m.outpatient_visits, m.feed, m.wh, m.cfg, dates)

@@ -432,11 +432,9 @@ def provider_lists(attribution: DataFrame) -> DataFrame:
     )
 
 
-def visit_report(outcomes: DataFrame, attribution: DataFrame, cfg: MeasureConfig) -> DataFrame:
-    """One row per reported visit with outcome, labels, month and relabels."""
-    base = outcomes.select(*REPORT_KEY_COLUMNS).distinct()
-    report = join_on_keys(base, provider_lists(attribution), ["visit_id"], "left")
-    return report.select(
+def reported_visits(outcomes: DataFrame, cfg: MeasureConfig) -> DataFrame:
+    """One row per reported visit with outcome, month and relabels, without its agencies."""
+    return outcomes.select(*REPORT_KEY_COLUMNS).distinct().select(
         "visit_id",
         "mrn",
         "patient_name",
@@ -448,12 +446,18 @@ def visit_report(outcomes: DataFrame, attribution: DataFrame, cfg: MeasureConfig
         "end_date",
         "age",
         "success",
-        F.coalesce(F.col("providers"), F.array().cast("array<string>")).alias("providers"),
         complete_month("start_date", cfg.complete_month_before).alias("month"),
         (F.lit(1) - F.col("success")).cast("int").alias("failure"),
     )
 
 
+def visit_report(visits: DataFrame, attribution: DataFrame) -> DataFrame:
+    """The reported visits with the agency labels of each."""
+    report = join_on_keys(visits, provider_lists(attribution), ["visit_id"], "left")
+    labels = F.coalesce(F.col("providers"), F.array().cast("array<string>")).alias("providers")
+    return report.select(*visits.columns[:-2], labels, *visits.columns[-2:])
+
+
 def follow_up_detail(outcomes: DataFrame) -> DataFrame:
     """Where and when each reported visit was followed up."""
     return outcomes.select("visit_id", "visit_date", "practice_name").distinct()
@@ -532,6 +536,10 @@ class Measure:
         df.write.mode("overwrite").parquet(path)
         return df.sparkSession.read.parquet(path)
 
+    def written(self, name: str) -> DataFrame:
+        """A stage as a table of its own, for callers that read it more than once."""
+        return self._shared(f"{name}_rows", getattr(self, name))
+
     @cached_property
     def code_set_narrow(self) -> DataFrame:
         return code_set(self.wh.diagnosis_code, NARROW_CODE_SET, self.cfg.code_system)
@@ -594,9 +602,13 @@ class Measure:
     def provider_attribution(self) -> DataFrame:
         return provider_attribution(self.follow_up_outcomes, self.index_visit_detail, self.cfg)
 
+    @cached_property
+    def reported_visits(self) -> DataFrame:
+        return reported_visits(self.follow_up_outcomes, self.cfg)
+
     @cached_property
     def visit_report(self) -> DataFrame:
-        return visit_report(self.follow_up_outcomes, self.provider_attribution, self.cfg)
+        return visit_report(self.reported_visits, self.provider_attribution)
 
     @cached_property
     def follow_up_detail(self) -> DataFrame:

@@ -30,9 +30,10 @@ def provider_slot_count(report: DataFrame, fixed: int | None) -> int:
 def write_report(measure: Measure, name: str, out_dir: str) -> DataFrame:
     """Writes one of ``REPORTS`` as a headed CSV folder of its name, replacing an old one, and returns its rows.
 
-    In the file, a visit's providers have a column each.
+    In the file, a visit's providers have a column each.  The rows are computed once
+    and kept as a stage table, because the file, its width and the caller all need them.
     """
-    rows = getattr(measure, name)
+    rows = measure.written(name)
     wide = widen_providers(rows, provider_slot_count(rows, measure.cfg.provider_slots)) if name == "visit_report" else rows
     write_csv(wide, f"{out_dir}/{name}")
     return rows
@@ -61,7 +62,8 @@ def run_measure_from_dir(
     for ``header_names``), or else from the landed table ``external_visit``.
     """
     wh = Warehouse.from_dir(spark, tables_dir)
-    feed = read_csv_folder(spark, feed_dir, header_names=header_names) if feed_dir else read_table(spark, tables_dir, "external_visit")
+    # Line numbers take no part in the measure.
+    feed = read_csv_folder(spark, feed_dir, header_names=header_names, line_numbers=False) if feed_dir else read_table(spark, tables_dir, "external_visit")
     return run_measure(Measure(wh, feed, cfg, work_dir=scratch_dir(spark, "measure")), out_dir)
 
 

@@ -99,3 +99,32 @@ def test_write_csv_round_trip(spark, scratch):
     write_csv(df.limit(1), out)
     again = spark.read.option("header", True).csv(out)
     assert again.count() == 1
+
+
+def test_fields_with_line_breaks(spark, scratch):
+    # Made-up rows; the second file has no line break in a field and can be split.
+    _write(scratch, "a.csv", 'last_seen,mrn,practice_name,extra_1,extra_2\n1/1/2026,001,"North\nClinic, ""A""","x\r\ny",\n\n1/2/2026,002,B,,"z"\n')
+    _write(scratch, "b c+.csv", 'mrn,practice_name,last_seen,extra_1,extra_2\n003,"C ""5""",1/3/2026,,\n004,D,1/4/2026,,\n')
+    rows = read_csv_folder(spark, scratch).collect()
+    assert sorted((r.source_file, r.line_no, r.mrn, r.practice_name, r.last_seen) for r in rows) == [
+        ("a.csv", 2, "001", 'North\nClinic, "A"', "1/1/2026"),
+        ("a.csv", 3, "002", "B", "1/2/2026"),
+        ("b c+.csv", 2, "003", 'C "5"', "1/3/2026"),
+        ("b c+.csv", 3, "004", "D", "1/4/2026"),
+    ]
+    unnumbered = read_csv_folder(spark, scratch, line_numbers=False).collect()
+    assert {r.line_no for r in unnumbered} == {None} and {r.mrn for r in unnumbered} == {r.mrn for r in rows}
+
+
+def test_line_numbers_of_a_file_in_many_blocks(spark, scratch):
+    rows = "".join(f"{k},P{'x' * (k % 50)},1/1/2026,,\n" for k in range(2, 5000))
+    _write(scratch, "big.csv", f"mrn,practice_name,last_seen,extra_1,extra_2\n{rows}")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        read = read_csv_folder(spark, scratch)
+        assert read.rdd.getNumPartitions() > 1
+        found = read.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert len(found) == 4998 and all(r.line_no == int(r.mrn) for r in found)

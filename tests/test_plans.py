@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from careflow import jobs
 from careflow.plans.measure import Measure
 from careflow.sources.warehouse import Warehouse, read_table
 
@@ -42,3 +43,15 @@ def test_scans_skip_encounters_before_the_period(lazy_run, stage):
     scans = [line for line in plan.splitlines() if "encounter.parquet" in line and "Scan" in line]
     assert scans
     assert all("GreaterThanOrEqual(start_date_key" in s.split("PushedFilters:")[1] for s in scans)
+
+
+def test_rates_do_not_read_agencies(spark, data_root):
+    rates = jobs.monthly_follow_up_rate(spark, os.path.join(data_root, "sf0.001"))
+    plan = rates._jdf.queryExecution().optimizedPlan().toString()
+    assert "provider" not in plan and plan.count("Join") == 0
+
+
+def test_a_written_report_is_computed_once(spark, data_root):
+    report = jobs.visit_report(spark, os.path.join(data_root, "sf0.001"))
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan
