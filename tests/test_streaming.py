@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from careflow import jobs
 from careflow.plans.feed_jobs import FeedVisitTable
-from careflow.plans.measure import external_visits
-from careflow.schemas import FEED_SCHEMA
+from careflow.plans.measure import Measure, external_visits
 from careflow.sources.feed import clean_feed
 from careflow.sources.warehouse import Warehouse, read_table
 from careflow.streaming.feed_ingest import read_feed_visits, start_feed_ingest
-from careflow.streaming.outcomes import STREAMED_TABLES, maintain_outcomes
+from careflow.streaming.outcomes import STREAMED_TABLES, OutcomeTable, maintain_outcomes
 from careflow.config import MeasureConfig
 
 
@@ -55,22 +54,43 @@ def test_feed_ingest_restarts_and_replays(spark, data_root, scratch):
     assert keys == {(r.mrn, r.practice_name, r.visit_date) for r in batch}
 
 
-def test_outcome_stream_matches_batch_with_late_rows(spark, data_root, scratch):
+def test_outcomes_follow_each_arrival(spark, data_root, scratch):
+    """New files recompute only what they touch, and late rows change earlier outcomes."""
     root = os.path.join(data_root, "sf0.01")
-    sources = {}
-    for t in STREAMED_TABLES:
-        folder = os.path.join(scratch, "in", t)
-        df = read_table(spark, root, t)
-        key = "loaded_at" if t == "external_visit" else df.columns[0]
-        _land_in_parts(df, folder, key, 3)
-        sources[t] = folder + "/*"
-    static = Warehouse.from_dir(spark, root)
+    static, folder = Warehouse.from_dir(spark, root), os.path.join(scratch, "in")
+    tables = {t: read_table(spark, root, t) for t in STREAMED_TABLES}
+    late = {
+        "encounter": F.col("patient_id") % 50 == 7,
+        "diagnosis_event": F.col("encounter_key") % 200 == 3,
+        "external_visit": (F.col("loaded_at") >= F.lit("2026-07-05")) & F.col("mrn").isNotNull(),
+    }
+    sources = {t: f"{folder}/{t}/*" for t in STREAMED_TABLES}
     work = os.path.join(scratch, "work")
-    got = maintain_outcomes(spark, static, sources, work, max_files_per_trigger=1)
-    # A rerun after everything landed changes nothing.
-    again = maintain_outcomes(spark, static, sources, work, max_files_per_trigger=1)
-    batch = jobs.follow_up_outcomes(spark, root)
-    assert Counter(got.collect()) == Counter(batch.collect()) == Counter(again.collect())
+
+    def land(name, part):
+        for t, rows in tables.items():
+            rows.filter(part(t)).coalesce(1).write.parquet(f"{folder}/{t}/{name}")
+        return maintain_outcomes(spark, static, sources, work, max_files_per_trigger=1)
+
+    def batch(part):
+        wh = static.replace(**{t: tables[t].filter(part(t)) for t in ("encounter", "diagnosis_event")})
+        return Counter(Measure(wh, tables["external_visit"].filter(part("external_visit"))).follow_up_outcomes.collect())
+
+    early = lambda t: ~F.coalesce(late[t], F.lit(False))
+    first = Counter(land("early", early).collect())
+    assert first == batch(early)
+    whole = Counter(jobs.follow_up_outcomes(spark, root).collect())
+    assert Counter(land("late", lambda t: ~early(t)).collect()) == whole != first
+    visits = spark.read.parquet(f"{work}/outcomes/visits").groupBy("refresh").count().collect()
+    recomputed = {r["refresh"]: r["count"] for r in visits}
+    assert set(recomputed) == {0, 1} and recomputed[1] < recomputed[0] / 2
+    # Without new files nothing is recomputed; a refresh that was stopped is done again.
+    assert Counter(maintain_outcomes(spark, static, sources, work).collect()) == whole
+    assert spark.read.parquet(f"{work}/outcomes/visits").select("refresh").distinct().count() == 2
+    again = OutcomeTable(spark, f"{work}/stopped", static)
+    spark.read.parquet(f"{work}/outcomes/outcomes/refresh=0").limit(3).write.parquet(f"{work}/stopped/outcomes/refresh=0")
+    again.refresh(f"{work}/landed")
+    assert Counter(again.outcomes().collect()) == whole
 
 
 def test_feed_upsert_is_idempotent_and_order_free(spark, data_root, scratch):
