@@ -66,6 +66,20 @@ def read_if_written(spark: SparkSession, path: str, schema: str | StructType) ->
         return None
 
 
+_made: set[str] = set()
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint root for one run's files."""
-    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    _made.add(path)
+    return path
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that :func:`scratch_dir` named in this process, once nothing reads it any more."""
+    if path not in _made:
+        raise ValueError(f"{path} was not made by this run")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    _made.remove(path)
