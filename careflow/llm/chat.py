@@ -39,8 +39,8 @@ def reply_examples(conversations: DataFrame) -> DataFrame:
     always hold the whole conversation.
 
     Null roles and texts are empty. Equal or missing turn numbers are ordered by role
-    and text, repeated rows stay, and rows without a conv_id form one conversation.
-    Other columns are ignored. No rows give no examples.
+    and text, repeated rows stay, and a row without a conv_id is a conversation of its
+    own. Other columns are ignored. No rows give no examples.
     """
     role, text = F.coalesce("role", F.lit("")), escape(F.coalesce("text", F.lit("")))
     marked = conversations.select(
@@ -52,7 +52,12 @@ def reply_examples(conversations: DataFrame) -> DataFrame:
             F.char_length(text).alias("chars"),
         ).alias("turn"),
     )
-    turns = marked.groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    turns = (
+        marked.filter("conv_id is not null")
+        .groupBy("conv_id")
+        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+        .unionByName(marked.filter("conv_id is null").select("conv_id", F.array("turn").alias("turns")))
+    )
     each = turns.select("conv_id", "turns", F.posexplode("turns").alias("at", "last"))
     reply = F.col("last.role") == "assistant"
     examples = each.filter(reply | (F.col("at") == F.size("turns") - 1)).select(

@@ -6,6 +6,10 @@ are no placeholders. Document windows meet benchmark windows in a hash join. Win
 line with each other form a passage. It counts as a copy if it is long enough and its
 values changed consistently: one value of the item always became the same value in the
 document. Items too short or too bare for such windows are searched for word for word.
+
+Many items may share an instruction or an opening. A passage therefore needs a window that
+is the item's own. The windows that it shares with many items only add to a passage
+found that way, so that a document with the instruction alone meets no item.
 """
 
 from __future__ import annotations
@@ -14,17 +18,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careflow.llm.byte_net import fold_case
 from careflow.llm.wordhash import mix, run_hashes, span_hashes, text_blocks, word_spans
+from careflow.session import scratch_dir
 
 WINDOW_WORDS = 8
 #: Each window goes on until it has as many words that aren't placeholders.
 LEAST_PLAIN = 4
 #: A passage of this many words in line is a copy, or a whole item if that is shorter.
 PASSAGE_WORDS = 13
+#: A window is an item's own if at most this many templates hold it, or none of its windows is in fewer.
+OWN_TEMPLATES = 3
 #: Words after a number that are units.
 UNITS = (
     "mm cm m km in ft yd mi inch inches foot feet yard yards mile miles meter meters metre metres kilometers kilometres "
@@ -176,6 +183,27 @@ def _words_in_line(spans: Column) -> Column:
     return F.aggregate(F.array_sort(spans), start, add, lambda total: total["words"])
 
 
+def _written(rows: DataFrame, purpose: str) -> DataFrame:
+    """The rows from files, so that Python reads the texts behind them once."""
+    path = scratch_dir(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def _item_windows(benchmark: DataFrame) -> DataFrame:
+    """All windows of the benchmark, with ``own``: whether few templates hold them."""
+    items = benchmark.select(F.struct("item_id").alias("key"), "text").distinct()
+    windows = _all_windows(items).distinct().select(
+        F.col("key.item_id").alias("item_id"), "form", "hash", F.col("at").alias("item_at"), "end", F.col("slots").alias("item_slots")
+    )
+    # Items that differ only in their values are one template.
+    item = Window.partitionBy("item_id", "form")
+    named = windows.withColumn("template", F.bit_xor("hash").over(item))
+    held = named.groupBy("form", "hash").agg(F.count_distinct("template").alias("templates"))
+    own = (F.col("templates") <= OWN_TEMPLATES) | (F.col("templates") == F.min("templates").over(item))
+    return windows.join(held, ["form", "hash"]).withColumn("own", own).drop("templates")
+
+
 def copied_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Return doc_id, text_key, item_id and words for each benchmark item that a document copies.
 
@@ -184,14 +212,19 @@ def copied_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     with fewer than four words counts only where it is a whole document. Null and
     empty texts match nothing. Repeated rows count once, other columns are ignored.
     """
-    items = benchmark.select(F.struct("item_id").alias("key"), "text").distinct()
-    item_windows = _all_windows(items).distinct().select(
-        F.col("key.item_id").alias("item_id"), "form", "hash", F.col("at").alias("item_at"), "end", F.col("slots").alias("item_slots")
-    )
-    lengths = item_windows.groupBy("item_id").agg(F.max("end").alias("item_words"))
+    items = _written(_item_windows(benchmark), "item-windows")
+    lengths = items.groupBy("item_id").agg(F.max("end").alias("item_words"))
     keyed = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("key"), "text")
-    found = _all_windows(keyed, _search_for(item_windows)).join(item_windows.drop("end"), ["form", "hash"])
-    passages = found.groupBy("key", "item_id", "form", (F.col("at") - F.col("item_at")).alias("shift")).agg(
+    known = items.select("form", "hash").distinct()
+    seen = _written(_all_windows(keyed, _search_for(items)).join(known, ["form", "hash"]), "copied-windows")
+    shift = (F.col("at") - F.col("item_at")).alias("shift")
+    pair = ["key", "item_id", "form", "shift", "at", "end", "item_slots", "slots"]
+    items = items.drop("end")
+    own = seen.join(items.filter("own"), ["form", "hash"]).select("*", shift).select(pair)
+    # The other windows of these passages have their places in the document.
+    placed = own.select("key", "item_id", "form", "shift").distinct().join(items.filter("not own"), ["item_id", "form"])
+    shared = placed.withColumn("at", F.col("item_at") + F.col("shift")).join(seen, ["key", "form", "hash", "at"]).select(pair)
+    passages = own.unionByName(shared).groupBy("key", "item_id", "form", "shift").agg(
         _words_in_line(F.collect_set(F.struct("at", "end"))).alias("words"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("changes"),
     )

@@ -84,23 +84,29 @@ def learn_languages(labelled: DataFrame, sample_windows: int = SAMPLE_WINDOWS, o
     return train(seen, classes, labels)
 
 
+def _best_languages(net: ByteNet, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The most probable class of each text, as its number, and its probability."""
+    found, scores = [np.zeros(0, np.int64)], [np.zeros(0)]
+    for _, raw, offsets in text_blocks(texts):
+        seen, bounds, size = windows(raw, offsets)
+        # A text's probabilities are those of its windows, weighted by their bytes.
+        weighted = np.zeros((len(seen) + 1, len(net.labels)))
+        np.cumsum(net.probabilities(seen) * size[:, None], axis=0, out=weighted[1:])
+        share = (weighted[bounds[1:]] - weighted[bounds[:-1]]) / np.maximum(np.diff(offsets), 1)[:, None]
+        best = share.argmax(axis=1)
+        found.append(best)
+        scores.append(share[np.arange(len(best)), best])
+    return np.concatenate(found), np.concatenate(scores)
+
+
 def _predict(net: ByteNet, kept: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, scores = [], []
-            for _, raw, offsets in text_blocks(batch.column("__text")):
-                seen, bounds, size = windows(raw, offsets)
-                # A text's probabilities are those of its windows, weighted by their bytes.
-                weighted = np.zeros((len(seen) + 1, len(net.labels)))
-                np.cumsum(net.probabilities(seen) * size[:, None], axis=0, out=weighted[1:])
-                share = (weighted[bounds[1:]] - weighted[bounds[:-1]]) / np.maximum(np.diff(offsets), 1)[:, None]
-                best = share.argmax(axis=1)
-                found.append(best)
-                scores.append(share[np.arange(len(best)), best])
+            best, scores = _best_languages(net, batch.column("__text"))
             known = batch.column("__letters").to_numpy(zero_copy_only=False)
-            names = np.array(net.labels, dtype=object)[np.concatenate(found)]
+            names = np.array(net.labels, dtype=object)[best]
             names[~known] = UNDETERMINED
-            score = np.where(known, np.clip(np.concatenate(scores), 0, 1), 0.0)
+            score = np.where(known, np.clip(scores, 0, 1), 0.0)
             columns = [batch.column(f"__{k}") for k in range(len(kept))]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(names, pa.string()), pa.array(score)], [*kept, "lang_pred", "score"])
 
@@ -131,11 +137,13 @@ def keep_known_languages(docs: DataFrame, surely_other: float = SURELY_OTHER) ->
     and noisy texts stay. If no row has a language, all texts with a letter stay.
     """
     net = learn_languages(docs, other=True)
+    lettered = docs.filter(F.col("text").rlike(r"\p{L}"))
     if not net.labels:
-        return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = identify_languages(docs.withColumnsRenamed({"lang_pred": "__lang_pred", "score": "__score"}), net, [
-        {"lang_pred": "__lang_pred", "score": "__score"}.get(c, c) for c in docs.columns
-    ])
-    strange = (F.col("lang_pred") == OTHER) & (F.col("score") >= surely_other)
-    kept = found.filter((F.col("lang_pred") != UNDETERMINED) & ~strange).drop("lang_pred", "score")
-    return kept.toDF(*docs.columns)
+        return lettered
+
+    def known(texts: pa.Array) -> pa.Array:
+        best, scores = _best_languages(net, texts)
+        return pa.array((best != net.labels.index(OTHER)) | (scores < surely_other))
+
+    # Only the texts go to Python, and only the verdicts come back.
+    return lettered.filter(F.arrow_udf(known, "boolean")("text"))

@@ -215,10 +215,11 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame) -> DataFrame:
     Of equal rows one stays, as do all texts without words. Rows without a doc_id stay
     once for each text, because they can't be told to belong to a group.
     """
-    groups = _written(spark, near_copy_groups(spark, docs), "near-copies")
+    groups = near_copy_groups(spark, docs)
     by_id = groups.groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count("*").alias("rows"))
-    copies = by_id.filter("first != doc_id")
-    doubtful = sieve(by_id.filter("first != doc_id or rows > 1").select("doc_id"))(F.col("doc_id"))
-    # Only rows that may be copies or repeated are shuffled.
-    others = docs.filter(doubtful).join(copies.select("doc_id"), "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
-    return docs.filter(~doubtful).unionByName(others.select(docs.columns))
+    # The few documents to judge, from files, so that Spark knows whether it can broadcast them. Else it moves the texts.
+    judged = _written(spark, by_id.filter("first != doc_id or rows > 1"), "near-copies")
+    single = docs.filter("doc_id is not null").join(judged.select("doc_id"), "doc_id", "left_anti")
+    repeated = docs.join(judged.filter("first = doc_id").select("doc_id"), "doc_id", "left_semi")
+    others = repeated.unionByName(docs.filter("doc_id is null")).dropDuplicates(["doc_id", "text"])
+    return single.select(docs.columns).unionByName(others.select(docs.columns))

@@ -26,8 +26,8 @@ from careflow.session import scratch_dir
 
 #: Text is part of the template if this share of the different pages that have its slot have it there.
 CONSTANT_SHARE = 0.9
-#: Fewer pages with the slot can also be near copies, so their common text stays if it is most of a page's text.
-SURE_PAGES = 10
+#: Near copies of a page share its article as well. So the common text stays if less than this share of a page would be left.
+LEAST_LEFT = 0.2
 #: A host's trees are first merged in this many parts.
 PARTS = 32
 TREES = pa.schema({"host": pa.string(), "tree": pa.string()})
@@ -148,11 +148,12 @@ def _block_keys(source: str, tree: str) -> list[tuple[str, int, int]]:
     return [(text, _hash(slot), _hash(f"{slot} {text}")) for text, slot in named]
 
 
-def _without_template(source: str, tree: str, constant: list[int], unsure: list[int]) -> list[str]:
+def _without_template(source: str, tree: str, constant: list[int]) -> list[str]:
     """The article's blocks that are not part of the template."""
-    kept = [(text, key) for text, _, key in _block_keys(source, tree) if key not in constant]
-    rest = [text for text, key in kept if key not in unsure]
-    return rest if 2 * sum(map(len, rest)) > sum(len(text) for text, _ in kept) else [text for text, _ in kept]
+    blocks = _block_keys(source, tree)
+    rest = [text for text, _, key in blocks if key not in constant]
+    whole = [text for text, _, _ in blocks]
+    return rest if sum(map(len, rest)) >= LEAST_LEFT * sum(map(len, whole)) else whole
 
 
 def _merge_trees(host: str, trees: Iterable[Outline]) -> dict[str, str]:
@@ -186,11 +187,11 @@ def _page_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
-        for source, tree, *keys in zip(*(batch.column(c).to_pylist() for c in ("html", "tree", "constant", "unsure")), strict=True):
+        for source, tree, constant in zip(*(batch.column(c).to_pylist() for c in ("html", "tree", "constant")), strict=True):
             if tree is None:
                 kept = [text for text, _ in article_blocks(parse(source)[1])]
             else:
-                kept = _without_template(source, tree, *keys)
+                kept = _without_template(source, tree, constant)
             texts.append("\n\n".join(kept))
         kept = [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())]
         yield pa.RecordBatch.from_arrays(kept, ["page_id", "url", "text"])
@@ -204,10 +205,9 @@ def _written(spark: SparkSession, rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def induce_wrappers(spark: SparkSession, pages: DataFrame) -> DataFrame:
-    """Return host, tree, constant and unsure for each host of ``pages`` (host, html) whose template has text in the article.
+    """Return host, tree and constant for each host of ``pages`` (host, html) whose template has text in the article.
 
-    ``tree`` is the merged element tree; ``constant`` are hashes of a slot and its text, ``unsure``
-    those that few pages show.
+    ``tree`` is the merged element tree; ``constant`` are hashes of a slot and its text.
     """
     parts = pages.select("host", "html").mapInArrow(_page_trees, "host string, tree string").distinct()
     for key in (["host", F.pmod(F.xxhash64("tree"), F.lit(PARTS))], ["host"]):
@@ -219,8 +219,7 @@ def induce_wrappers(spark: SparkSession, pages: DataFrame) -> DataFrame:
     repeated = _written(spark, blocks.distinct().groupBy("host", "slot", "key").count().filter("count > 1"), "page-texts")
     having = repeated.filter("key = slot").select("host", "slot", F.col("count").alias("pages"))
     constant = repeated.filter("key != slot").join(having, ["host", "slot"]).filter(F.col("count") >= CONSTANT_SHARE * F.col("pages"))
-    keys = lambda sure: F.collect_list(F.when((F.col("pages") >= SURE_PAGES) == sure, F.col("key")))
-    found = constant.groupBy("host").agg(keys(True).alias("constant"), keys(False).alias("unsure"))
+    found = constant.groupBy("host").agg(F.collect_list("key").alias("constant"))
     return _written(spark, found.join(trees, "host"), "wrappers")
 
 
@@ -232,6 +231,6 @@ def extract_articles(spark: SparkSession, pages: DataFrame) -> DataFrame:
     ignored. Pages without a host in their url are treated as those of one host.
     """
     located = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), F.coalesce("html", F.lit("")).alias("html"))
-    wrapped = located.join(induce_wrappers(spark, located), "host", "left").select("page_id", "url", "html", "tree", "constant", "unsure")
+    wrapped = located.join(induce_wrappers(spark, located), "host", "left").select("page_id", "url", "html", "tree", "constant")
     schema = StructType([pages.schema["page_id"], pages.schema["url"], StructField("text", StringType())])
     return wrapped.mapInArrow(_contents, schema).withColumn("n_chars", F.char_length("text").cast("long"))

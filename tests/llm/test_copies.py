@@ -42,6 +42,16 @@ def test_names_that_open_short_sentences(spark):
     assert copies(spark, items, [f"Some text. {t} More text." for t in [*other, mixed]]) == {0: "0", 1: "1"}
 
 
+def test_items_with_a_common_instruction(spark):
+    rng = random.Random(9)
+    ask = "Read the following passage with care and then choose the best answer from those below."
+    tails = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(12)).capitalize() for _ in range(60)]
+    items = [f"{ask} {tail}" for tail in tails] + [f"{ask} {tails[0]}"] + [f"{ask} What is {k} and {k * k} in words?" for k in range(10, 20)]
+    texts = [f"Some text. {ask} Other words follow."] * 30 + [f"Some text. {items[7]} More.", f"So {tails[9][:40]}", f"{ask} What is 5 and 7 in words?"]
+    found = copies(spark, items, texts)
+    assert found == {30: "7", 32: ",".join(map(str, range(61, 71)))}  # the last ten items are one template
+
+
 def test_short_items_and_items_full_of_numbers(spark):
     items = [
         "Add 12, 15, 18, 21, 24, 27 and 30 and then halve the result.", "Who wrote the novel War and Peace?", "Sort these: 9 4 7 1 8 3 2 6 5 0 11 14 12 13",

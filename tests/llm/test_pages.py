@@ -97,3 +97,10 @@ def test_text_of_the_template_goes(spark):
     assert texts[0] == "Title 0\n\nBody 0" and texts[2] == "Title 2\n\nBody 2\n\npoint 0 of 2\n\npoint 1 of 2"
     # Copies of one page do not make a template.
     assert texts[20] == "Our site\n\nTitle 1\n\nRead this first\n\nBody 1\n\npoint 0 of 1\n\nAll rights" and texts[50] == texts[51] == ""
+
+
+def test_near_copied_pages_keep_their_article(spark):
+    page = lambda i: f"<div><h1>Heading number {i}</h1><p>{'The same long article stands here. ' * 10}</p></div>"
+    rows = [(i, f"https://same.article/{i}", page(i)) for i in range(40)]
+    found = extract_articles(spark, spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert all(r.text == f"Heading number {r.page_id}\n\n" + ("The same long article stands here. " * 10).strip() for r in found)
