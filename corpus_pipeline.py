@@ -3,6 +3,7 @@
 Each stage takes what the one before it kept and returns documents with the same
 columns; the last one returns the packed pieces. ``run`` writes every stage as Parquet
 to shared storage and reads it again, so a lost executor never repeats earlier stages.
+A stage's files are deleted once the next stage is written; those of the last one stay.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from careflow.llm.language import keep_known_languages
 from careflow.llm.near_copies import keep_one_copy
 from careflow.llm.packing import pack_documents
 from careflow.llm.secrets import redact_secrets
-from careflow.session import scratch_dir
+from careflow.session import remove_scratch, scratch_dir
 
 
 def language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -55,9 +56,12 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``tables_dir``."""
-    docs = read_table(spark, tables_dir, "documents")
+    docs, last = read_table(spark, tables_dir, "documents"), None
     for name, stage in STAGES:
         path = scratch_dir(spark, f"stage-{name.replace(' ', '-')}")
         stage(spark, docs, tables_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if last:  # its only reader is written
+            remove_scratch(spark, last)
+        last = path
     return docs
