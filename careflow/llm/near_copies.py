@@ -18,7 +18,7 @@ The join compares whole sets, so links are exact up to 64-bit hash collisions.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -94,16 +94,14 @@ def _post(width: int, percent: int):
     return run
 
 
-def _load(width: int):
+def _load(width: int, wanted: Callable[[pa.Array], np.ndarray]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(wanted(batch.column("id_hash"))))
             for row, sets in shingle_sets(batch.column("text"), width):
                 bounds = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
                 tokens = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(sets)))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(row, len(sets)), batch.column("blocks").slice(row, len(sets)), tokens],
-                    ["doc_id", "blocks", "tokens"],
-                )
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, len(sets)), tokens], ["doc_id", "tokens"])
 
     return run
 
@@ -189,11 +187,10 @@ def near_copy_groups(
     )
     postings = docs.select("text").mapInArrow(_post(width, percent), "token long, set_key long")
     blocks = _written(spark, _blocks(postings, sets, percent), "blocks")
-    # Most documents are in no block; their texts stay where they are.
-    loaded = docs.filter(sieve(blocks.select("doc_id"))(F.col("doc_id"))).join(blocks, "doc_id").mapInArrow(
-        _load(width),
-        "doc_id long, blocks array<struct<hub:long,chunk_a:long,chunk_b:long,chunk:long>>, tokens array<long>",
-    )
+    # Most documents are in no block and drop out before the join.
+    wanted = _load(width, sieve(blocks.select("doc_id")))
+    loaded = docs.select("doc_id", F.xxhash64("doc_id").alias("id_hash"), "text").mapInArrow(wanted, "doc_id long, tokens array<long>")
+    loaded = loaded.join(blocks, "doc_id")
     links = (
         loaded.select("doc_id", "tokens", F.explode("blocks").alias("block"))
         .select("doc_id", "tokens", "block.*")

@@ -12,15 +12,15 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: A sieve has 16 bits for each key, and at most 2**MOST_BITS (8 MiB).
 MOST_BITS = 26
 
 
-def sieve(keys: DataFrame) -> Callable[[Column], Column]:
-    """Return a test whether a value can be among ``keys`` (one column), also for null."""
+def sieve(keys: DataFrame) -> Callable[[pa.Array], np.ndarray]:
+    """Return a test that Python tasks put to ``xxhash64`` of a value: can it be among ``keys`` (one column)? Null counts as a value."""
     hashed = keys.select(F.xxhash64(keys.columns[0]).alias("hash"))
     bits = min(MOST_BITS, max(10, int(16 * hashed.count()).bit_length()))
     place = F.shiftrightunsigned("hash", 64 - bits)
@@ -31,9 +31,9 @@ def sieve(keys: DataFrame) -> Callable[[Column], Column]:
     bitmap = np.zeros(1 << (bits - 6), dtype=np.int64)
     bitmap[found.column("word").to_numpy()] = found.column("held").to_numpy()
 
-    def test(hashes: pa.Array) -> pa.Array:
+    def test(hashes: pa.Array) -> np.ndarray:
         at = hashes.to_numpy().view(np.uint64) >> np.uint64(64 - bits)
         held = bitmap.view(np.uint64)[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63))
-        return pa.array((held & np.uint64(1)).astype(bool))
+        return (held & np.uint64(1)).astype(bool)
 
-    return lambda value: F.arrow_udf(test, "boolean")(F.xxhash64(value))
+    return test
