@@ -102,13 +102,17 @@ class MeasureConfig:
     code_system: str = "ICD-10-CM"
     diagnosis_kind: str = "encounter diagnosis"
     index_codes: CodeSetRules = NARROW_CODE_SET
-    index_admission_types: tuple[str, ...] = ("Emergency", "Urgent")
+    # Index visits are hospital admissions instead of emergency visits.
+    index_admissions: bool = False
+    # None allows every admission type or department.
+    index_admission_types: tuple[str, ...] | None = ("Emergency", "Urgent")
     non_excluding_type: str = "Urgent"
-    index_departments: tuple[str, ...] = ("61000101", "61000114")
+    index_departments: tuple[str, ...] | None = ("61000101", "61000114")
     home_dispositions: tuple[str, ...] = ("Routine Discharge to Home", "Home or Self-Care")
     care_role: str = "Behavioral Health Agency"
     outpatient_admission_types: tuple[str, ...] = ("Not Applicable",)
-    follow_up_value_sets: tuple[str, ...] = ("MH DIAGNOSIS SET 2025", "SELF HARM SET 2025")
+    # None admits the members of every value set.
+    follow_up_value_sets: tuple[str, ...] | None = ("MH DIAGNOSIS SET 2025", "SELF HARM SET 2025")
     value_set_system: str = "ICD-10-CM"
     report_label_rules: tuple[tuple[str, str], ...] = REPORT_LABEL_RULES
     warehouse_label_rules: tuple[tuple[str, str], ...] = WAREHOUSE_LABEL_RULES
@@ -121,10 +125,12 @@ class MeasureConfig:
     # Fixed number of provider columns in the wide report, or None to size
     # them from the data.
     provider_slots: int | None = None
+    # The day of a visit, start_date or end_date, that decides when it is mature and which month it counts for.
+    report_day: str = "start_date"
 
     @property
     def cutoff(self) -> date:
-        """Arrival dates strictly before this day are mature."""
+        """Visits whose ``report_day`` is strictly before this day are mature."""
         return self.as_of - timedelta(days=self.maturity_days)
 
     @property
@@ -134,3 +140,10 @@ class MeasureConfig:
 
     def with_(self, **changes) -> MeasureConfig:
         return replace(self, **changes)
+
+
+# The same measure for patients sent home from any behavioural-health hospital admission. Stays can be
+# long, so they are reported by their last day.
+ADMISSION_FOLLOW_UP = MeasureConfig(
+    index_admissions=True, index_admission_types=None, index_departments=None, report_day="end_date"
+)

@@ -12,10 +12,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careflow.config import BROAD_CODE_SET, MeasureConfig
+from careflow.config import ADMISSION_FOLLOW_UP, BROAD_CODE_SET, MeasureConfig
 from careflow.plans import reviews
 from careflow.plans.measure import Measure
 from careflow.session import checkpoint_root, scratch_dir
+from careflow.sources.feed import write_csv
 from careflow.sources.warehouse import Warehouse, read_table, table_path
 
 
@@ -412,6 +413,17 @@ def follow_up_measure_run(spark: SparkSession, tables_dir: str, out_dir: str | N
     return run_measure(measure(spark, tables_dir), out_dir or scratch_dir(spark, "measure-run"))
 
 
+def admission_follow_up_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole run for patients sent home from a hospital admission; returns the visit report.
+
+    The three reports go to a folder ``admissions`` in ``out_dir``, beside those of the emergency visits.
+    """
+    from careflow.plans.run import run_measure
+
+    folder = out_dir or scratch_dir(spark, "measure-run")
+    return run_measure(measure(spark, tables_dir, ADMISSION_FOLLOW_UP), f"{folder}/admissions")
+
+
 def warehouse_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     from careflow.plans.run import extract_warehouse
 
@@ -464,3 +476,33 @@ def rate_revision_history(spark: SparkSession, tables_dir: str, report_dates: Se
     m = measure(spark, tables_dir)
     dates = report_dates or [date(2026, month, 1) for month in range(3, 8)]
     return reviews.rate_revision_history(m.index_visits, m.outpatient_visits, m.feed, m.wh, m.cfg, dates)
+
+
+def care_before_index_visit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reported visit with the patient's care in the 90 days before it, as known on arrival."""
+    m = measure(spark, tables_dir)
+    return reviews.care_before_index_visit(m.follow_up_outcomes, m.feed, m.wh)
+
+
+def agency_care_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The continuous periods that each patient was with an agency."""
+    return reviews.agency_care_periods(Warehouse.from_dir(spark, tables_dir), MeasureConfig())
+
+
+def agency_follow_up_continuity(spark: SparkSession, tables_dir: str, practices: DataFrame) -> DataFrame:
+    """How many of each agency's reported visits its own ``practices`` (provider, practice_name) followed up."""
+    m = measure(spark, tables_dir)
+    return reviews.agency_follow_up_continuity(m.provider_attribution, m.follow_up_detail, practices)
+
+
+def follow_up_code_update_impact(spark: SparkSession, tables_dir: str, members: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """How each month's follow-up rate would change with the follow-up diagnoses of ``members``.
+
+    ``members`` has the columns of the value_set table. The codes that it adds or drops are written as
+    the CSV folder ``follow_up_code_changes`` in ``out_dir``, by default a new folder.
+    """
+    old = measure(spark, tables_dir)
+    new = old.with_follow_up_codes(members)
+    changes = reviews.follow_up_code_changes(old.follow_up_code_set, new.follow_up_code_set)
+    write_csv(changes, f"{out_dir or scratch_dir(spark, 'reports')}/follow_up_code_changes")
+    return reviews.follow_up_code_update_impact(old.follow_up_outcomes, new.follow_up_outcomes, old.cfg)

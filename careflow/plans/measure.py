@@ -135,22 +135,23 @@ def _current_versions(wh: Warehouse) -> DataFrame:
 
 
 def index_encounters(wh: Warehouse, cfg: MeasureConfig, codes: DataFrame) -> DataFrame:
-    """Qualifying ED encounters with their code and current patient version.
+    """Qualifying ED encounters, or admissions if so configured, with their code and current patient version.
 
     One row per encounter x qualifying code x current version, before the
     care-team and lookup joins.
     """
-    enc = _encounters(wh, cfg).filter(
-        ~F.col("is_admission")
-        & in_folded("admission_type", cfg.index_admission_types)
-        & in_folded("disposition", cfg.home_dispositions)
-    )
+    admitted = F.col("is_admission") if cfg.index_admissions else ~F.col("is_admission")
+    enc = _encounters(wh, cfg).filter(admitted & in_folded("disposition", cfg.home_dispositions))
+    if cfg.index_admission_types is not None:
+        enc = enc.filter(in_folded("admission_type", cfg.index_admission_types))
     enc = (
         enc.join(_departments(wh, cfg.index_departments), "department_key")
         .join(_start_dates(wh, cfg), "start_date_key")
         .join(_end_dates(wh), "end_date_key")
         .join(wh.age_dim.select("age_key", F.col("years").cast("int").alias("age")), "age_key")
     )
+    if cfg.index_admissions:  # without a last day, the patient is still in hospital
+        enc = enc.filter(F.col("end_date").isNotNull())
     enc = enc.join(qualifying_diagnoses(wh, cfg, codes), "encounter_key")
     versions = _current_versions(wh).select(
         "patient_id", "patient_version_key", "mrn", "patient_name", "birth_date", "pcp_key"
@@ -286,10 +287,10 @@ def denominator(index: DataFrame, excluded: DataFrame) -> DataFrame:
 
 def follow_up_code_set(wh: Warehouse, cfg: MeasureConfig) -> DataFrame:
     """Diagnosis keys admitted by the follow-up value sets, per set."""
-    members = wh.value_set.filter(
-        equals_folded("code_system", cfg.value_set_system)
-        & in_folded("set_name", cfg.follow_up_value_sets)
-    ).select(
+    members = wh.value_set.filter(equals_folded("code_system", cfg.value_set_system))
+    if cfg.follow_up_value_sets is not None:
+        members = members.filter(in_folded("set_name", cfg.follow_up_value_sets))
+    members = members.select(
         F.col("concept_key").alias("_concept"), folded("code").alias("_code"), "set_name"
     )
     codes = wh.diagnosis_code.filter(equals_folded("code_system", cfg.code_system))
@@ -401,7 +402,7 @@ def _strict_outcomes(denom: DataFrame, pool: DataFrame, cfg: MeasureConfig) -> D
 
 def _finish_outcomes(out: DataFrame, cfg: MeasureConfig) -> DataFrame:
     return (
-        out.filter(F.col("start_date") < F.lit(cfg.cutoff))
+        out.filter(F.col(cfg.report_day) < F.lit(cfg.cutoff))
         .withColumn("success", F.col("visit_date").isNotNull().cast("int"))
         .select(*OUTCOME_COLUMNS)
     )
@@ -446,7 +447,7 @@ def reported_visits(outcomes: DataFrame, cfg: MeasureConfig) -> DataFrame:
         "end_date",
         "age",
         "success",
-        complete_month("start_date", cfg.complete_month_before).alias("month"),
+        complete_month(cfg.report_day, cfg.complete_month_before).alias("month"),
         (F.lit(1) - F.col("success")).cast("int").alias("failure"),
     )
 
@@ -515,16 +516,25 @@ class Measure:
         stages = ()
         if set(changes) <= _OUTCOME_SETTINGS:
             stages = _WAREHOUSE_STAGES + (() if self.feed_raw is None else _FEED_STAGES)
-        return self._variant_of(self.feed_raw, self.cfg.with_(**changes), stages)
+        return self._variant_of(self.wh, self.feed_raw, self.cfg.with_(**changes), stages)
 
     def with_feed(self, feed_raw: DataFrame) -> Measure:
         """The same run with another feed; the warehouse stages are shared."""
-        return self._variant_of(feed_raw, self.cfg, _WAREHOUSE_STAGES)
+        return self._variant_of(self.wh, feed_raw, self.cfg, _WAREHOUSE_STAGES)
+
+    def with_follow_up_codes(self, members: DataFrame) -> Measure:
+        """The same run with follow-up diagnoses from ``members``, all of them; the index visits are shared.
 
-    def _variant_of(self, feed_raw: DataFrame | None, cfg: MeasureConfig, stages: tuple[str, ...]) -> Measure:
+        ``members`` has the columns of the value_set table.
+        """
+        cfg = self.cfg.with_(follow_up_value_sets=None)
+        stages = ("index_visit_detail", "index_visits", "denominator", "feed", "external_visits")
+        return self._variant_of(self.wh.replace(value_set=members), self.feed_raw, cfg, stages)
+
+    def _variant_of(self, wh: Warehouse, feed_raw: DataFrame | None, cfg: MeasureConfig, stages: tuple[str, ...]) -> Measure:
         self._variant += 1
         work = f"{self.work_dir}/variant-{self._variant}" if self.work_dir else None
-        other = Measure(self.wh, feed_raw, cfg, work)
+        other = Measure(wh, feed_raw, cfg, work)
         for name in stages:
             other.__dict__[name] = getattr(self, name)
         return other
@@ -574,6 +584,10 @@ class Measure:
     def denominator(self) -> DataFrame:
         return self._shared("denominator", denominator(self.index_visits, self.excluded_visits))
 
+    @cached_property
+    def follow_up_code_set(self) -> DataFrame:
+        return follow_up_code_set(self.wh, self.cfg)
+
     @cached_property
     def outpatient_visits(self) -> DataFrame:
         return outpatient_visits(self.wh, self.cfg)

@@ -208,7 +208,7 @@ def follow_up_source_mix(
 ) -> DataFrame:
     """Mature visits by where their follow-up was found: warehouse, feed, both, none."""
     base = (
-        denom.filter(F.col("start_date") < F.lit(cfg.cutoff))
+        denom.filter(F.col(cfg.report_day) < F.lit(cfg.cutoff))
         .select("visit_id", "mrn", "end_date")
         .distinct()
     )
@@ -424,7 +424,7 @@ def measure_funnel_monthly(
         idx.join(removed, F.col("visit_id") == F.col("_xid"), "left_semi").withColumn(
             "kind", F.lit("excluded")
         ),
-        denom.filter(F.col("start_date") >= F.lit(cfg.cutoff))
+        denom.filter(F.col(cfg.report_day) >= F.lit(cfg.cutoff))
         .select(month, "visit_id").distinct().withColumn("kind", F.lit("immature")),
         report.select(month, "visit_id").distinct().withColumn("kind", F.lit("reported")),
         report.filter(F.col("success") == 1)

@@ -1,4 +1,4 @@
-"""Reports that review the measure itself: its missed visits, its agencies and its revisions.
+"""Reports that review the measure itself: its missed visits, its agencies, the care before a visit and its revisions.
 
 Each function takes the stages it needs and returns a lazy DataFrame.
 """
@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careflow.config import MeasureConfig
-from careflow.functions.dates import at_midnight, month_start
+from careflow.functions.dates import at_midnight, complete_month, days_between, month_start
 from careflow.functions.text import equals_folded
 from careflow.operators.joins import join_on_keys
+from careflow.operators.periods import with_period_start
 from careflow.operators.temporal import band_join
 from careflow.plans.measure import (
     REPORT_KEY_COLUMNS,
@@ -129,6 +130,63 @@ def follow_up_near_misses(outcomes: DataFrame, pool: DataFrame, wh: Warehouse, c
     )
 
 
+# --------------------------------------------------------------------------
+# Care before a visit
+
+
+def care_before_index_visit(outcomes: DataFrame, feed: DataFrame, wh: Warehouse, days: int = 90) -> DataFrame:
+    """Each reported visit with the patient's care in the ``days`` days before it, as known on arrival.
+
+    ``admissions``, ``ed_visits`` and ``outpatient_visits`` count warehouse encounters;
+    ``outside_visits`` counts feed visits under any of the patient's record numbers, delivered
+    before the day of arrival. Both are first counted for each patient and day, so that a visit
+    meets few rows, in one join.
+    """
+    key = ["patient_id", "visit_id", "start_date"]
+    visits = outcomes.groupBy(*key).agg(F.max("success").alias("success"))
+    admission, emergency = F.col("is_admission"), ~F.col("is_admission") & F.col("is_ed")
+    outpatient = ~F.col("is_admission") & ~F.col("is_ed") & equals_folded("admission_type", "Not Applicable")
+    warehouse = (
+        wh.encounter.join(wh.calendar_day, F.col("start_date_key") == F.col("date_key"))
+        .groupBy(F.col("patient_id").alias("_patient"), F.col("calendar_date").alias("_day"))
+        .agg(F.count_if(admission).alias("admissions"), F.count_if(emergency).alias("ed_visits"), F.count_if(outpatient).alias("outpatient_visits"))
+    )
+    numbers = wh.patient.select(F.col("patient_id").alias("_patient"), "mrn").distinct()
+    outside = (
+        feed.filter("loaded_at is not null")
+        .groupBy("mrn", "practice_name", F.col("visit_date").alias("_day"))
+        .agg(F.min("loaded_at").alias("_known"))
+        .join(numbers, "mrn")
+        .groupBy("_patient", "practice_name", "_day")
+        .agg(F.min("_known").alias("_known"))
+        .groupBy("_patient", "_day", F.to_date("_known").alias("_known"))
+        .agg(F.count(F.lit(1)).alias("outside_visits"))
+    )
+    counts = ("admissions", "ed_visits", "outpatient_visits", "outside_visits")
+    before = band_join(
+        visits.select(*key),
+        warehouse.unionByName(outside, allowMissingColumns=True),
+        left_key="patient_id",
+        right_key="_patient",
+        left_date="start_date",
+        right_date="_day",
+        low=-days,
+        high=-1,
+        # Warehouse encounters are known at once.
+        condition=F.col("_known").isNull() | (F.col("_known") < F.col("start_date")),
+    )
+    acute = F.when((F.col("admissions") > 0) | (F.col("ed_visits") > 0), F.col("_day"))
+    found = before.groupBy(*key).agg(F.max(acute).alias("_acute"), *(F.sum(c).alias(c) for c in counts))
+    number = {c: F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) for c in counts}
+    return join_on_keys(visits, found, key, "left").select(
+        *key,
+        *(number[c] for c in counts[:3]),
+        days_between("start_date", "_acute").alias("days_since_acute"),
+        number["outside_visits"],
+        "success",
+    )
+
+
 # --------------------------------------------------------------------------
 # Agencies
 
@@ -172,6 +230,62 @@ def agency_rate_vs_expected(report: DataFrame) -> DataFrame:
     return groups.withColumn("ratio", F.when(F.col("expected") > 0, F.col("successes") / F.col("expected")))
 
 
+def agency_care_periods(wh: Warehouse, cfg: MeasureConfig) -> DataFrame:
+    """The continuous periods that each patient was with an agency, from overlapping assignments.
+
+    Assignments count whichever version of the patient they hang on. Those that end before
+    they start are left out. ``end_ts`` is null while an assignment is open, and ``gap_days`` are the days
+    since the patient's previous period with the same agency.
+    """
+    team = wh.care_team.filter(
+        equals_folded("care_role", cfg.care_role)
+        & F.col("start_ts").isNotNull()
+        & (F.col("end_ts").isNull() | (F.col("end_ts") >= F.col("start_ts")))
+    )
+    assigned = (
+        team.join(wh.patient.select("patient_id", "patient_version_key"), "patient_version_key")
+        .join(wh.provider.select("provider_key", "provider_name"), "provider_key", "left")
+        .select("patient_id", report_label("provider_name", cfg).alias("provider"), "care_team_key", "start_ts", "end_ts")
+    )
+    key = ["patient_id", "provider"]
+    periods = (
+        with_period_start(assigned, key, "start_ts", "end_ts")
+        .groupBy(*key, "period_start")
+        .agg(
+            F.when(~F.bool_or(F.col("end_ts").isNull()), F.max("end_ts")).alias("end_ts"),
+            F.count_distinct("care_team_key").alias("assignments"),
+        )
+        .withColumnRenamed("period_start", "start_ts")
+    )
+    previous = F.lag("end_ts").over(Window.partitionBy(*key).orderBy("start_ts"))
+    gap = days_between(F.to_date("start_ts"), F.to_date(previous))
+    return periods.select(*key, "start_ts", "end_ts", "assignments", gap.alias("gap_days"))
+
+
+def agency_follow_up_continuity(attribution: DataFrame, detail: DataFrame, practices: DataFrame) -> DataFrame:
+    """How many of each agency's reported visits its own practices followed up, others did, or nobody.
+
+    ``practices`` lists the practices of each agency (provider, practice_name). A visit
+    with several agencies counts for each of them; visits without an agency are left out.
+    """
+    visits = attribution.filter("provider is not null and provider != 'None'").distinct()
+    seen = detail.filter("visit_date is not null").select("visit_id", "practice_name").distinct()
+    followed = seen.select("visit_id", F.lit(True).alias("_followed")).distinct()
+    own = seen.join(practices.select("provider", "practice_name"), "practice_name").select("visit_id", "provider", F.lit(True).alias("_own")).distinct()
+    each = join_on_keys(join_on_keys(visits, followed, ["visit_id"], "left"), own, ["visit_id", "provider"], "left")
+    is_own, is_followed = F.col("_own").isNotNull(), F.col("_followed").isNotNull()
+    return (
+        each.groupBy("provider")
+        .agg(
+            F.count(F.lit(1)).alias("visits"),
+            F.count_if(is_own).alias("own"),
+            F.count_if(is_followed & ~is_own).alias("elsewhere"),
+            F.count_if(~is_followed).alias("missed"),
+        )
+        .withColumn("own_share", F.col("own") / F.col("visits"))
+    )
+
+
 # --------------------------------------------------------------------------
 # Revisions
 
@@ -240,3 +354,39 @@ def rate_revision_history(
         .agg(F.count(F.lit(1)).alias("visits"), F.count(F.when(success, 1)).alias("successes"))
         .withColumn("rate", F.col("successes") / F.col("visits"))
     )
+
+
+def follow_up_code_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The diagnosis codes (``code``) that only one of two lists admits, with ``change``: added or dropped."""
+    sides = old.select("code", F.lit(False).alias("_new")).unionByName(new.select("code", F.lit(True).alias("_new")))
+    lists = sides.groupBy("code").agg(F.bool_or("_new").alias("_in_new"), F.bool_and("_new").alias("_only_new"))
+    return lists.filter(F.col("_in_new") == F.col("_only_new")).select(
+        "code", F.when(F.col("_in_new"), "added").otherwise("dropped").alias("change")
+    )
+
+
+def follow_up_code_update_impact(old: DataFrame, new: DataFrame, cfg: MeasureConfig) -> DataFrame:
+    """Every complete month's follow-up rate under two lists of follow-up diagnoses, from the outcomes under each.
+
+    Both hold the same visits. ``gained`` and ``lost`` count visits that only the new or only the old list
+    counts as followed up.
+    """
+    key = [c for c in REPORT_KEY_COLUMNS if c != "success"]
+    none = F.lit(0)
+    outcomes = old.select(*key, F.col("success").alias("old"), none.alias("new")).unionByName(
+        new.select(*key, none.alias("old"), F.col("success").alias("new"))
+    )
+    visits = outcomes.withColumn("month", complete_month(cfg.report_day, cfg.complete_month_before)).filter("month is not null")
+    each = visits.groupBy("month", *key).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    return (
+        each.groupBy("month")
+        .agg(
+            F.count(F.lit(1)).alias("visits"),
+            F.sum("old").alias("successes_old"),
+            F.sum("new").alias("successes_new"),
+            F.count_if(F.col("new") > F.col("old")).alias("gained"),
+            F.count_if(F.col("new") < F.col("old")).alias("lost"),
+        )
+        .withColumn("rate_old", F.col("successes_old") / F.col("visits"))
+        .withColumn("rate_new", F.col("successes_new") / F.col("visits"))
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from careflow.plans.reference_sql import REPORT_LABEL_CASE
+from careflow.plans.reference_sql import MEASURE_STAGES, REPORT_LABEL_CASE
 from careflow.plans.reports_sql import AGENCY_ROWS, _with
 
 REPEAT_FAILURE_PATIENTS_SQL = _with(
@@ -98,3 +98,64 @@ known_report AS (
   CAST(sum(success) AS BIGINT) AS successes, CAST(sum(success) AS DOUBLE) / count(*) AS rate
 FROM known_report GROUP BY 1, 2""",
 )
+
+CARE_BEFORE_INDEX_VISIT_SQL = _with(
+    """visits AS (
+  SELECT patient_id, visit_id, start_date, max(success) AS success FROM follow_up_outcomes GROUP BY ALL
+),
+earlier AS (
+  SELECT v.*, c.calendar_date AS day, CASE WHEN e.is_admission THEN 'admission' WHEN e.is_ed THEN 'emergency'
+    WHEN upper(rtrim(e.admission_type)) = 'NOT APPLICABLE' THEN 'outpatient' END AS kind
+  FROM visits v LEFT JOIN (encounter e JOIN calendar_day c ON c.date_key = e.start_date_key)
+    ON e.patient_id = v.patient_id AND c.calendar_date BETWEEN v.start_date - 90 AND v.start_date - 1
+)""",
+    """SELECT patient_id, visit_id, start_date, count(*) FILTER (kind = 'admission') AS admissions,
+  count(*) FILTER (kind = 'emergency') AS ed_visits, count(*) FILTER (kind = 'outpatient') AS outpatient_visits,
+  CAST(start_date - max(day) FILTER (kind IN ('admission', 'emergency')) AS INTEGER) AS days_since_acute,
+  (SELECT count(*) FROM (
+    SELECT DISTINCT f.practice_name, f.visit_date FROM feed_load f JOIN patient p ON p.mrn = f.mrn
+    WHERE p.patient_id = earlier.patient_id AND f.visit_date BETWEEN earlier.start_date - 90 AND earlier.start_date - 1
+      AND f.loaded_at < CAST(earlier.start_date AS TIMESTAMP))) AS outside_visits,
+  success
+FROM earlier GROUP BY patient_id, visit_id, start_date, success""",
+)
+
+AGENCY_CARE_PERIODS_SQL = f"""WITH assigned AS (
+  SELECT p.patient_id, {REPORT_LABEL_CASE.format(p='n.provider_name')} AS provider, t.care_team_key, t.start_ts,
+    coalesce(t.end_ts, TIMESTAMP 'infinity') AS end_ts
+  FROM care_team t JOIN patient p USING (patient_version_key) LEFT JOIN provider n USING (provider_key)
+  WHERE upper(rtrim(t.care_role)) = 'BEHAVIORAL HEALTH AGENCY' AND t.start_ts IS NOT NULL
+    AND (t.end_ts IS NULL OR t.end_ts >= t.start_ts)
+),
+reached AS (
+  SELECT *, max(end_ts) OVER (PARTITION BY patient_id, provider ORDER BY start_ts, care_team_key
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_end FROM assigned
+),
+numbered AS (
+  SELECT *, count(*) FILTER (latest_end IS NULL OR start_ts > latest_end)
+    OVER (PARTITION BY patient_id, provider ORDER BY start_ts, care_team_key ROWS UNBOUNDED PRECEDING) AS period FROM reached
+),
+periods AS (
+  SELECT patient_id, provider, period, min(start_ts) AS start_ts, max(end_ts) AS end_ts, count(DISTINCT care_team_key) AS assignments
+  FROM numbered GROUP BY ALL
+)
+SELECT patient_id, provider, start_ts, CASE WHEN isfinite(end_ts) THEN end_ts END AS end_ts, assignments,
+  CAST(CAST(start_ts AS DATE) - CAST(lag(end_ts) OVER (PARTITION BY patient_id, provider ORDER BY period) AS DATE) AS INTEGER) AS gap_days
+FROM periods"""
+
+
+def _after_admission() -> str:
+    """The stages with hospital admissions in place of emergency visits, reported by their last day."""
+    stages = MEASURE_STAGES
+    for emergency, admission in (
+        ("NOT v.is_admission AND v.admission IN ('EMERGENCY', 'URGENT')", "v.is_admission AND last_day.calendar_date IS NOT NULL"),
+        ("AND upper(rtrim(v.department_code)) IN ('61000101', '61000114')", ""),
+        ("WHERE d.start_date < DATE '2026-06-17'", "WHERE d.end_date < DATE '2026-06-17'"),
+        ("date_trunc('month', b.start_date)", "date_trunc('month', b.end_date)"),
+    ):
+        assert emergency in stages
+        stages = stages.replace(emergency, admission)
+    return stages
+
+
+ADMISSION_FOLLOW_UP_RUN_SQL = _with("", "SELECT * FROM visit_report", _after_admission())

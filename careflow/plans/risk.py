@@ -112,7 +112,7 @@ def labelled_features(measure: Measure) -> DataFrame:
 def follow_up_failure_risk(measure: Measure, max_iter: int = 50) -> DataFrame:
     """Failure probability for each visit still inside the maturity lag."""
     cfg = measure.cfg
-    score = visit_features(measure).filter(F.col("start_date") >= F.lit(cfg.cutoff))
+    score = visit_features(measure).filter(F.col(cfg.report_day) >= F.lit(cfg.cutoff))
     model = failure_model(max_iter).fit(labelled_features(measure))
     scored = model.transform(score)
     return scored.select(

@@ -107,7 +107,7 @@ class OutcomeTable:
         rows = self._read("outcomes", OUTCOMES_SCHEMA).filter(current)
         latest = self._read("visits", "visit_id long, refresh long").filter(current).groupBy("visit_id").agg(F.max("refresh").alias("refresh"))
         kept = join_on_keys(rows, latest, ["visit_id", "refresh"], "left_semi")
-        return kept.filter(F.col("start_date") < F.lit(self.cfg.cutoff)).select(*OUTCOME_COLUMNS)
+        return kept.filter(F.col(self.cfg.report_day) < F.lit(self.cfg.cutoff)).select(*OUTCOME_COLUMNS)
 
     def refresh(self, landed_dir: str, full: bool = False) -> None:
         """Takes in what has landed since the last refresh, or everything."""
