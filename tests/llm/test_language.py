@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from careflow.llm.byte_net import WINDOW, windows
+from careflow.llm.byte_net import FILTERS, WIDTHS, WINDOW, ByteNet, windows
 from careflow.llm.language import identify_languages, keep_known_languages, learn_languages
 
 SYLLABLES = {"xa": ["ka", "lo", "mi", "té"], "xb": ["str", "ung", "öl", "wer"], "untaught": ["qua", "jev", "pyx", "dho"]}
@@ -61,3 +61,18 @@ def test_windows_cover_every_byte_once():
     seen, bounds, sizes = windows(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
     assert bounds.tolist() == [0, 1, 1, 2, 5] and sizes.tolist() == [10, WINDOW, WINDOW, WINDOW, 1]
     assert (seen[0] > 0).sum() == 10 and set(seen[1][:WINDOW]) == {ord("b")} and seen[1][WINDOW] == 0
+
+
+def test_convolution_equals_sliding_each_filter_by_hand():
+    rng = np.random.default_rng(3)
+    tables = [rng.normal(0, 1, (width, 256, FILTERS)).astype(np.float32) for width in WIDTHS]
+    net = ByteNet(["xa", "xb"], tables, rng.normal(0, 1, (FILTERS * len(WIDTHS), 2)).astype(np.float32), np.array([0.5, 0], np.float32))
+    raw = [rng.integers(0, 128, size).astype(np.uint8).tobytes() for size in (1, 3, WINDOW, WINDOW + 1, 700)]
+    seen, _, _ = windows(np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)]))
+    pooled = [
+        [max(sum(table[k, row[at + k], f] for k in range(len(table))) for at in range(WINDOW)) for table in tables for f in range(FILTERS)]
+        for row in seen
+    ]
+    assert np.allclose(net.responses(seen), pooled, atol=1e-4) and np.allclose(net.located(seen)[0], pooled, atol=1e-4)
+    odds = np.exp(np.maximum(pooled, 0) @ net.dense + net.bias)
+    assert np.allclose(net.probabilities(seen), odds / odds.sum(axis=1, keepdims=True), atol=1e-4)

@@ -1,8 +1,10 @@
 """URL filters and article extraction on made-up pages."""
 
+import random
+
 from careflow.llm.html_tree import article_blocks, parse
-from careflow.llm.reputation import Rule, judge_urls
-from careflow.llm.wrappers import extract_articles
+from careflow.llm.reputation import Rule, host_reputations, judge_urls
+from careflow.llm.wrappers import extract_articles, matching, merge
 
 RULES = [Rule("net", "/", "block"), Rule("example.net", "/en/", "allow")]
 
@@ -104,3 +106,61 @@ def test_near_copied_pages_keep_their_article(spark):
     rows = [(i, f"https://same.article/{i}", page(i)) for i in range(40)]
     found = extract_articles(spark, spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert all(r.text == f"Heading number {r.page_id}\n\n" + ("The same long article stands here. " * 10).strip() for r in found)
+
+
+def bounds_by_hand(outcomes, hosts):
+    """Each host's lower bound of bad pages, by going down from all pages to its suffix, domain and itself."""
+    level = {host: (len(own := [bad for h, bad in outcomes if h == host]), sum(own)) for host in hosts}
+    pages, bad = (sum(v[k] for v in level.values()) for k in (0, 1))
+    above = {host: (pages, bad, 0.5, 1.0) for host in hosts}
+    for labels in (1, 2, 9):
+        name = lambda host, labels=labels: ".".join(host.split(".")[-labels:])
+        members = {}
+        for host in hosts:
+            n, k = (sum(level[h][i] for h in hosts if name(h) == name(host)) for i in (0, 1))
+            up_n, up_k, up_prior, up_weight = above[host]
+            members[name(host)] = (n, k, (up_k - k + up_weight * up_prior) / (up_n - n + up_weight))
+        known = [m for m in members.values() if m[0]]
+        excess = sum(n * (k / n - p) ** 2 / (p * (1 - p)) for n, k, p in known) - len(known)
+        rest = sum(n for n, _, _ in known) - len(known)
+        weight = 1 / min(max(excess / rest if rest else 0, 0.001), 0.5) - 1
+        above = {host: (*members[name(host)], weight) for host in hosts}
+    found = {}
+    for host, (n, k, prior, weight) in above.items():
+        mean = (k + weight * prior) / (n + weight)
+        found[host] = max(0.0, mean - 1.645 * (mean * (1 - mean) / (n + weight + 1)) ** 0.5)
+    return found
+
+
+def test_reputation_bounds_by_hand(spark):
+    rng = random.Random(6)
+    hosts = [f"h{k}.d{k % 7}.{'org' if k % 3 else 'net'}" for k in range(40)]
+    outcomes = [(h, rng.random() < (0.9 if k % 7 == 2 else 0.1)) for k, h in enumerate(hosts) if k % 5 for _ in range(rng.choice([1, 4, 60]))]
+    found = host_reputations(spark.createDataFrame([(h,) for h in hosts], "host string"), spark.createDataFrame(outcomes, "host string, bad boolean"))
+    wanted = bounds_by_hand(outcomes, hosts)
+    assert {r.host: round(r.bad_at_least, 9) for r in found.collect()} == {h: round(b, 9) for h, b in wanted.items()}
+    assert max(wanted.values()) > 0.5 > min(wanted.values())
+
+
+def most_shared(a, b):
+    """The most nodes that two trees share, by trying every way to match them."""
+
+    def rows(left, right):
+        if not left or not right:
+            return 0
+        return max(rows(left[1:], right), rows(left, right[1:]), most_shared(left[0], right[0]) + rows(left[1:], right[1:]))
+
+    return 0 if a[0] != b[0] else 1 + rows(a[1], b[1])
+
+
+def test_trees_are_aligned_as_well_as_possible():
+    rng = random.Random(7)
+    tree = lambda depth: (rng.choice("ab") if depth < 3 else "a", tuple(tree(depth - 1) for _ in range(rng.randint(0, 3))) if depth else ())
+    size = lambda node: 1 + sum(map(size, node[1]))
+    for _ in range(60):
+        one, other = tree(3), tree(3)
+        assert matching(one, other) == most_shared(one, other)
+        both = merge(one, other)
+        # The merged tree holds both, and nothing twice.
+        assert (matching(both, one), matching(both, other)) == (size(one), size(other))
+        assert size(both) == size(one) + size(other) - matching(one, other)
