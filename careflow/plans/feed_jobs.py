@@ -59,10 +59,9 @@ class FeedVisitTable:
         )
         existing = read_if_written(self.spark, self.reports_path, REPORTS_SCHEMA)
         if existing is not None:
-            touched = incoming.select("visit_month").distinct()
-            incoming = incoming.unionByName(
-                existing.join(touched, "visit_month", "left_semi")
-            ).distinct()
+            # As plain values, at most one for each month, these reach the scan, which then opens only their folders.
+            touched = [r["visit_month"] for r in incoming.select("visit_month").distinct().collect()]
+            incoming = incoming.unionByName(existing.filter(F.col("visit_month").isin(touched))).distinct()
         # Materialise before overwriting the months being read.
         merged = incoming.checkpoint()
         writer_opts = {"partitionOverwriteMode": "dynamic"}
