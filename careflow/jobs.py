@@ -481,7 +481,7 @@ def rate_revision_history(spark: SparkSession, tables_dir: str, report_dates: Se
 def care_before_index_visit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each reported visit with the patient's care in the 90 days before it, as known on arrival."""
     m = measure(spark, tables_dir)
-    return reviews.care_before_index_visit(m.follow_up_outcomes, m.feed, m.wh)
+    return reviews.care_before_index_visit(m.follow_up_outcomes, m.feed, m.wh, m.cfg)
 
 
 def agency_care_periods(spark: SparkSession, tables_dir: str) -> DataFrame:

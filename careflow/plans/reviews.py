@@ -6,7 +6,7 @@ Each function takes the stages it needs and returns a lazy DataFrame.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -134,31 +134,35 @@ def follow_up_near_misses(outcomes: DataFrame, pool: DataFrame, wh: Warehouse, c
 # Care before a visit
 
 
-def care_before_index_visit(outcomes: DataFrame, feed: DataFrame, wh: Warehouse, days: int = 90) -> DataFrame:
+def care_before_index_visit(outcomes: DataFrame, feed: DataFrame, wh: Warehouse, cfg: MeasureConfig, days: int = 90) -> DataFrame:
     """Each reported visit with the patient's care in the ``days`` days before it, as known on arrival.
 
     ``admissions``, ``ed_visits`` and ``outpatient_visits`` count warehouse encounters;
     ``outside_visits`` counts feed visits under any of the patient's record numbers, delivered
     before the day of arrival. Both are first counted for each patient and day, so that a visit
-    meets few rows, in one join.
+    meets few rows, in one join. Only patients with reported visits are counted, and no day is read that
+    lies too far before the period.
     """
     key = ["patient_id", "visit_id", "start_date"]
     visits = outcomes.groupBy(*key).agg(F.max("success").alias("success"))
     admission, emergency = F.col("is_admission"), ~F.col("is_admission") & F.col("is_ed")
     outpatient = ~F.col("is_admission") & ~F.col("is_ed") & equals_folded("admission_type", "Not Applicable")
+    patients = visits.select("patient_id").distinct()
+    first_day = F.lit(cfg.period_start - timedelta(days=days))
+    calendar = wh.calendar_day.filter(F.col("calendar_date") >= first_day)
     warehouse = (
-        wh.encounter.join(wh.calendar_day, F.col("start_date_key") == F.col("date_key"))
+        wh.encounter.filter(F.col("start_date_key") >= calendar.select(F.min("date_key")).scalar())
+        .join(patients, "patient_id", "left_semi")
+        .join(calendar, F.col("start_date_key") == F.col("date_key"))
         .groupBy(F.col("patient_id").alias("_patient"), F.col("calendar_date").alias("_day"))
         .agg(F.count_if(admission).alias("admissions"), F.count_if(emergency).alias("ed_visits"), F.count_if(outpatient).alias("outpatient_visits"))
     )
-    numbers = wh.patient.select(F.col("patient_id").alias("_patient"), "mrn").distinct()
+    numbers = wh.patient.join(patients, "patient_id", "left_semi").select(F.col("patient_id").alias("_patient"), "mrn").distinct()
     outside = (
-        feed.filter("loaded_at is not null")
-        .groupBy("mrn", "practice_name", F.col("visit_date").alias("_day"))
-        .agg(F.min("loaded_at").alias("_known"))
+        feed.filter(F.col("loaded_at").isNotNull() & (F.col("visit_date") >= first_day))
         .join(numbers, "mrn")
-        .groupBy("_patient", "practice_name", "_day")
-        .agg(F.min("_known").alias("_known"))
+        .groupBy("_patient", "practice_name", F.col("visit_date").alias("_day"))
+        .agg(F.min("loaded_at").alias("_known"))
         .groupBy("_patient", "_day", F.to_date("_known").alias("_known"))
         .agg(F.count(F.lit(1)).alias("outside_visits"))
     )
