@@ -113,7 +113,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
         for batch in batches:
             doc_ids = batch.column("doc_id").to_pylist()
             for row in range(0, len(doc_ids), SLICE_ROWS):
-                ids, starts = encoder(path).encode(batch.column("text").slice(row, SLICE_ROWS).to_pylist())
+                ids, starts = encoder(path).encode(batch.column("text").slice(row, SLICE_ROWS))
                 for k, doc_id in enumerate(doc_ids[row : row + SLICE_ROWS]):
                     packer.add(doc_id, ids[starts[k] : starts[k + 1]])
                 yield packer.take()

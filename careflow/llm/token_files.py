@@ -45,7 +45,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None)
         for batch in batches:
             for row in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(row, SLICE_ROWS)
-                ids, starts = encoder(tokenizer).encode(part.column("text").to_pylist())
+                ids, starts = encoder(tokenizer).encode(part.column("text"))
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("doc_id"),

@@ -6,12 +6,14 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from careflow.llm import tokens
 from careflow.llm.packing import CAPACITY, cut, pack_documents
 from careflow.llm.token_files import read_token_files, token_file_digest, write_token_files
-from careflow.llm.tokens import default_tokenizer
+from careflow.llm.tokens import default_tokenizer, encoder
 
 ODD = [None, "", " \n\t ", "a", "It's 42km…", "<|endoftext|> x<|endoftext|>y", "é ́a", "a\x1cb c", "x y z", "ΑΣ Σ", "the " * 9000]
 
@@ -54,6 +56,34 @@ def test_files_without_rows(spark, scratch):
     assert token_file_digest(spark, path).count() == 0
 
 
+def test_words_have_the_ids_of_the_tokenizer():
+    """Made-up words of letters, marks, digits and blanks that normalising, splitting or grouping could treat apart."""
+    rng = random.Random(5)
+    signs = [chr(c) for c in range(1, 0x180)] + ["\u0301", "\u0338", "\u2028", "\u3000", "Σ", "ﬁ", "語", "🙂", "'s", "'LL", "<|endoftext|>"]
+    letters = [s for s in signs if s.isalpha()]
+    texts = [letter + "###" for letter in letters] + ["".join(rng.choices(signs, k=rng.randint(1, 12))) for _ in range(3000)]
+    texts += [" ".join("".join(rng.choices(letters, k=5)) + rng.choice(["", ",", "'", "|", "&|&"]) for _ in range(40)) for _ in range(300)]
+    ids, starts = encoder(default_tokenizer()).encode(pa.array(texts))
+    found = [ids[a:b].tolist() for a, b in zip(starts[:-1], starts[1:], strict=True)]
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    assert found == [[*tokenizer.encode(text, add_special_tokens=False).ids, 2] for text in texts]
+
+
+def test_a_batch_looks_up_each_word_once(monkeypatch):
+    asked = []
+
+    class Asked(tokens.Places):
+        def __getitem__(self, word):
+            asked.append(word)
+            return super().__getitem__(word)
+
+    monkeypatch.setattr(tokens, "Places", Asked)
+    words = tokens.WordEncoder(lambda new: tokens.lists([[len(word)] if word else [] for word in new]))
+    ids, starts = words.encode(pa.array(["a bb a", None, "bb a ccc a"]))
+    assert ids.tolist() == [1, 2, 1, 2, 2, 2, 1, 3, 1, 2] and starts.tolist() == [0, 4, 5, 10]
+    assert sorted(asked) == ["", "a", "bb", "ccc"]
+
+
 def check_packing(pieces, expected):
     """Every id once, sequences gapless and within the capacity; returns the share of padding."""
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
